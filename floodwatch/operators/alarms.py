@@ -6,12 +6,15 @@ nothing. The labels are ``AlarmCount`` when the count is strictly above the
 limit, else ``AlarmGrowth`` when strictly above ``growth_factor`` times the
 previous count, else ``NormalState``. Analyses never share state.
 
-The previous count is a ``lag`` over each key's windows. To keep one busy key
-(a protocol, a flooding source) from putting its whole history into one task, the
-windows are cut into fixed time segments: ``lag`` runs per key and segment in
-parallel, and the first window of each segment takes the last count of the key's
-latest earlier non-empty segment from a small per-segment summary. The result is
-exact for any gap length.
+The previous count is a ``lag`` over each key's windows, after the alerts have
+been reduced to one count per key and window. A key's window partition therefore
+grows with the time span covered (span / window length), never with the alert
+volume: a flooding source with a third of all alerts has no more rows here than
+a quiet one. For very long histories (years of 10-second windows) the windows
+can be cut into fixed time segments instead: ``lag`` then runs per key and
+segment in parallel, and the first window of each segment takes the last count
+of the key's latest earlier non-empty segment from a small per-segment summary.
+Both ways are exact for any gap length.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from pyspark.sql import functions as F
 
 from floodwatch.settings import ALARM_COUNT, ALARM_GROWTH, NORMAL_STATE, AlarmSettings
 
-# Windows per lag segment: a segment's windows are ordered within one task.
-DEFAULT_SEGMENT_WINDOWS = 4096
+# Windows per lag segment when segmenting: a segment's windows are ordered in one
+# task. ``None`` orders each key's whole history in one window partition, which
+# needs one shuffle less and suits spans up to millions of windows per key.
+DEFAULT_SEGMENT_WINDOWS: int | None = None
 
 
 def with_previous_count(
@@ -37,8 +42,8 @@ def with_previous_count(
 
     ``initial`` optionally holds ``(*by, dimension, key, last_count)``: the count of
     each key's window before the first one in ``counts`` (state restored from an
-    earlier run). ``segment_windows=None`` orders each key's whole history in one
-    window partition instead of segmenting it.
+    earlier run). ``segment_windows`` cuts each key's history into segments of
+    that many windows; ``None`` orders the whole history in one window partition.
     """
     keys = [*by, "dimension", "key"]
     if segment_windows is None:
@@ -51,24 +56,33 @@ def with_previous_count(
 
     start_us = F.unix_micros("window_start")
     segment_us = (F.unix_micros("window_end") - start_us) * F.lit(int(segment_windows))
-    segmented = counts.withColumn("_seg", ((start_us - F.pmod(start_us, segment_us)) / segment_us).cast("long"))
+    segmented = counts.withColumn("_seg", F.floor(start_us / segment_us))
 
     in_segment = Window.partitionBy(*keys, "_seg").orderBy("window_start")
-    local = segmented.withColumn("_lag", F.lag("count").over(in_segment))
+    whole_segment = in_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = segmented.select(
+        "*",
+        F.lag("count").over(in_segment).alias("_lag"),
+        F.last("count").over(whole_segment).alias("_seg_last"),
+    )
 
-    # One row per key and non-empty segment: the count of its last window.
-    last = segmented.groupBy(*keys, "_seg").agg(F.max_by("count", "window_start").alias("_last"))
+    # One row per key and non-empty segment (its first window, the one without a
+    # lag), carrying the segment's last count to the key's next segment.
+    firsts = local.where(F.col("_lag").isNull()).select(*keys, "_seg", "_seg_last")
     across = Window.partitionBy(*keys).orderBy("_seg")
-    carry = last.select(*keys, "_seg", F.lag("_last").over(across).alias("_carry"))
+    carry = firsts.select(*keys, "_seg", F.lag("_seg_last").over(across).alias("_carry"))
     if initial is not None:
         seed = initial.select(*keys, F.col("last_count").alias("_seed"))
         carry = carry.join(seed, keys, "left").select(
             *keys, "_seg", F.coalesce("_carry", "_seed").alias("_carry")
         )
 
-    joined = local.join(carry, [*keys, "_seg"], "inner")
+    # The windowed side is already partitioned and sorted by (key, segment), so
+    # only the small carry side moves; a left join also keeps Catalyst from
+    # adding inferred filters that would split the shared count exchange.
+    joined = local.join(carry, [*keys, "_seg"], "left")
     return joined.withColumn("prev_count", F.coalesce("_lag", "_carry", F.lit(0)).cast("long")).drop(
-        "_seg", "_lag", "_carry"
+        "_seg", "_lag", "_seg_last", "_carry"
     )
 
 

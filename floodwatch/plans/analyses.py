@@ -41,7 +41,9 @@ from floodwatch.settings import (
     AlarmSettings,
     Dimension,
 )
+from floodwatch.sinks import write_lines
 from floodwatch.sources.tables import read_alerts
+from floodwatch.workspace import run_folder
 
 LONG_FORM = ("dimension", "key", "window_start", "window_end", "count", "prev_count", "alarm_type")
 
@@ -166,6 +168,17 @@ def report_console_lines(spark: SparkSession, folder: str, settings: AlarmSettin
     return report_lines(combined_report(spark, folder, settings))
 
 
+def report_console_sink(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Writes every report line, normal reports too, to a text sink and reads it back.
+
+    The console shows only a sample of rows, so the full output goes to a text
+    table under the run folder.
+    """
+    path = f"{run_folder(spark, 'report_console_sink')}/lines"
+    write_lines(report_console_lines(spark, folder, settings), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def route_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each analysed key and the report column its shape sends it to."""
     return distinct_keys(read_alerts(spark, folder)).select("dimension", "key", *routed_columns("key"))

@@ -1,0 +1,99 @@
+"""Where reports go: console or text lines, existing tables (files or JDBC)."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# JDBC delivery defaults: rows per insert batch and attempts after a failure.
+JDBC_BATCH_ROWS = 1000
+MAX_RETRIES = 5
+
+
+def conform_to(df: DataFrame, target_schema) -> DataFrame:
+    """Selects ``df``'s columns by the target's names, cast to the target's types."""
+    missing = [f.name for f in target_schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack the table's columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target_schema.fields])
+
+
+def append_to_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Appends rows to an existing file table without creating or altering it.
+
+    The target's schema is read first; rows are matched to it by column name and
+    cast to its types. A missing table is an error, never created.
+    """
+    spark = df.sparkSession
+    try:
+        target = spark.read.format(fmt).load(path)
+    except Exception as exc:
+        raise FileNotFoundError(f"no table at {path}") from exc
+    conform_to(df, target.schema).write.mode("append").format(fmt).save(path)
+
+
+def append_to_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_rows: int = JDBC_BATCH_ROWS,
+) -> None:
+    """Appends rows to an existing JDBC table, in insert batches of ``batch_rows``.
+
+    The table must exist: its columns are read with an empty query first and
+    the rows are matched to them by name, so no DDL is ever issued. Delivery is
+    at least once; the report table has no key, so rows are never de-duplicated.
+    """
+    spark = df.sparkSession
+    props = dict(properties or {})
+    target = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) existing_table", properties=props)
+    rows = df.select(*[F.col(c).alias(c) for c in df.columns if c.lower() in {f.name.lower() for f in target.schema}])
+    rows.write.mode("append").option("batchsize", str(batch_rows)).jdbc(url, table, properties=props)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Writes one text line per row (column ``line``), all rows, to ``path``."""
+    lines.select("line").write.mode("errorifexists").text(path)
+
+
+def print_lines(lines: DataFrame, rows: int = 20) -> None:
+    """Prints lines to the console without truncating them."""
+    lines.show(rows, truncate=False)
+
+
+def with_retries(write: Callable[[DataFrame, int], None], max_retries: int = MAX_RETRIES, backoff_s: float = 0.2):
+    """Wraps a micro-batch writer so a failed write is retried up to ``max_retries`` times.
+
+    A retried batch may repeat rows a failed attempt had already committed
+    (at-least-once); stores keyed by window make that harmless.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        attempt = 0
+        while True:
+            try:
+                write(batch, batch_id)
+                return
+            except Exception:
+                if attempt >= max_retries:
+                    raise
+                attempt += 1
+                log.warning("write of batch %s failed; retry %d of %d", batch_id, attempt, max_retries)
+                time.sleep(backoff_s * attempt)
+
+    return run
+
+
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except Exception:
+        return False
