@@ -47,9 +47,10 @@ def window_counts(
 
     Returns ``*by, dimension, key, window_start, window_end, count``, one row per
     key and window with at least one alert. ``window_seconds`` may be a column
-    (listed in ``by``) to count several window lengths in one pass.
+    (listed in ``by``) to count several window lengths in one pass. A row without
+    an event time belongs to no window and is not counted.
     """
-    stacked = stack_dimensions(alerts, dimensions, keep=(*by, "ts"))
+    stacked = stack_dimensions(alerts.where(F.col("ts").isNotNull()), dimensions, keep=(*by, "ts"))
     start = window_start_micros("ts", window_seconds).alias("_start_us")
     counted = stacked.groupBy(*by, "dimension", "key", start).agg(F.count(F.lit(1)).alias("count"))
     return counted.select(

@@ -165,3 +165,61 @@ def window_close_times(alerts: DataFrame, window_seconds: int = 10) -> DataFrame
 def distinct_keys(alerts: DataFrame, dimensions: Sequence[Dimension] = DEFAULT_DIMENSIONS) -> DataFrame:
     """Every analysed ``(dimension, key)`` pair."""
     return stack_dimensions(alerts, dimensions, keep=()).distinct()
+
+
+def label_totals(
+    labelled: DataFrame,
+    groups: DataFrame,
+    by: Sequence[str],
+    dimensions: Sequence[str],
+    with_alerts: bool = False,
+) -> DataFrame:
+    """Windows (and alerts) per group, dimension and label, zeros included.
+
+    One aggregate makes a row per group with a conditional count for each
+    dimension and label; ``stack`` turns it into one row per combination. Groups
+    come from ``groups`` (one row per group), so a group without any window still
+    gets its zero rows, and nothing is joined but one row per group.
+    """
+    combos = [(d, a) for d in dimensions for a in ALARM_TYPES]
+    aggs = []
+    for i, (d, a) in enumerate(combos):
+        hit = (F.col("dimension") == d) & (F.col("alarm_type") == a)
+        aggs.append(F.count(F.when(hit, 1)).alias(f"_w{i}"))
+        if with_alerts:
+            aggs.append(F.sum(F.when(hit, F.col("count"))).alias(f"_a{i}"))
+    per_group = labelled.groupBy(*by).agg(*aggs)
+    out = groups.select(*by).join(per_group, list(by), "left")
+    args = []
+    for i, (d, a) in enumerate(combos):
+        args += [F.lit(d), F.lit(a), F.coalesce(F.col(f"_w{i}"), F.lit(0)).cast("long")]
+        if with_alerts:
+            args.append(F.coalesce(F.col(f"_a{i}"), F.lit(0)).cast("long"))
+    names = ["dimension", "alarm_type", "windows"] + (["alerts"] if with_alerts else [])
+    return out.select(*by, F.stack(F.lit(len(combos)), *args).alias(*names))
+
+
+def settings_sweep(
+    counts_with_prev: DataFrame,
+    limits: Sequence[int],
+    growth_factors: Sequence[int],
+) -> DataFrame:
+    """Labels every window under each (limit, growth factor) pair.
+
+    The previous counts do not depend on the settings, so they are computed once
+    and each window row is repeated per pair before labelling.
+    """
+    pairs = F.array(
+        *[
+            F.struct(F.lit(int(lim)).alias("limit"), F.lit(int(g)).alias("growth_factor"))
+            for lim in limits
+            for g in growth_factors
+        ]
+    )
+    swept = counts_with_prev.withColumn("_setting", F.explode(pairs)).select("*", "_setting.*").drop("_setting")
+    label = (
+        F.when(F.col("count") > F.col("limit"), F.lit(ALARM_COUNT))
+        .when(F.col("count") > F.col("growth_factor") * F.col("prev_count"), F.lit(ALARM_GROWTH))
+        .otherwise(F.lit(NORMAL_STATE))
+    )
+    return swept.withColumn("alarm_type", label)

@@ -12,11 +12,11 @@ W_US = 10_000_000
 
 def _stacked(dims=("src", "proto", "dst_port")) -> str:
     parts = {
-        "src": "SELECT 'src' AS dimension, src AS key, ts FROM alerts WHERE src IS NOT NULL",
-        "proto": "SELECT 'proto' AS dimension, proto AS key, ts FROM alerts WHERE proto IS NOT NULL",
+        "src": "SELECT 'src' AS dimension, src AS key, ts FROM alerts WHERE src IS NOT NULL AND ts IS NOT NULL",
+        "proto": "SELECT 'proto' AS dimension, proto AS key, ts FROM alerts WHERE proto IS NOT NULL AND ts IS NOT NULL",
         "dst_port": (
             "SELECT 'dst_port' AS dimension, dst_port AS key, ts FROM alerts "
-            "WHERE proto IS DISTINCT FROM 'ICMP' AND dst_port IS NOT NULL"
+            "WHERE proto IS DISTINCT FROM 'ICMP' AND dst_port IS NOT NULL AND ts IS NOT NULL"
         ),
     }
     return "\n  UNION ALL ".join(parts[d] for d in dims)
