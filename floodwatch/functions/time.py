@@ -15,6 +15,8 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Sensor log time: month/day-hour:minute:second with an optional fraction of 1 to
 # 9 digits; each date and time part has 1 or 2 digits and there is no year.
 LOG_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})-(\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d{1,9}))?$"
+# The same time with the year put in front and an explicit UTC zone behind.
+LOG_TIME_FORMAT = "yyyy/M/d-H:m:s[.SSSSSSSSS]X"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,28 +28,14 @@ def parse_log_time(raw: Column | str, year: int) -> Column:
 
     Trailing white space is ignored. Any other shape (leading blank, a year part,
     letters) gives null, and so does an instant that does not exist, such as
-    29 February in a common year, month 13, hour 25 or second 60.
+    29 February in a common year, month 13, hour 25 or second 60. One pattern
+    match checks the shape; the date-time formatter, told the zone explicitly,
+    rejects impossible instants and keeps the session zone out of it.
     """
     text = F.regexp_replace(_col(raw), r"\s+$", "")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME_PATTERN, i)
-
-    fraction = part(6)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 6, "0").substr(1, 6).cast("int"))
-    second = part(5).cast("int")
-    seconds = ((second * MICROS_PER_SECOND + micros).cast("decimal(16,6)") / MICROS_PER_SECOND).cast("decimal(16,6)")
-    stamp = F.try_make_timestamp(
-        F.lit(year),
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    # make_timestamp rolls second 60 into the next minute; such a time is not real.
-    return F.when(text.rlike(LOG_TIME_PATTERN) & (second < 60), stamp)
+    stamped = F.concat(F.lit(f"{int(year):04d}/"), text, F.lit("Z"))
+    parsed = F.try_to_timestamp(stamped, F.lit(LOG_TIME_FORMAT))
+    return F.when(text.rlike(LOG_TIME_PATTERN), parsed)
 
 
 def window_start_micros(ts: Column | str, window_seconds: int | Column) -> Column:

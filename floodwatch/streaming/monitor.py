@@ -62,7 +62,7 @@ def stream_window_counts(
 
 def stream_previous_counts(counts: DataFrame) -> DataFrame:
     """Closed windows with the key's previous emitted count, carried in state."""
-    return counts.groupBy("dimension", "key").transformWithStateInPandas(
+    return counts.groupBy("dimension", "key").transformWithState(
         statefulProcessor=PreviousCountProcessor(),
         outputStructType=COUNTS_WITH_PREVIOUS,
         outputMode="Append",

@@ -12,8 +12,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -37,20 +37,31 @@ COUNTS_WITH_PREVIOUS = StructType(
 
 
 class PreviousCountProcessor(StatefulProcessor):
-    """Adds ``prev_count`` to each closed window and remembers the key's last count."""
+    """Adds ``prev_count`` to each closed window and remembers the key's last count.
+
+    Runs on the row-based ``transformWithState``: a key usually closes one or two
+    windows per micro-batch, so plain rows cost far less than a DataFrame per key.
+    One state read and one write per key and batch.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_count", LAST_COUNT_SCHEMA)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start", kind="stable")
-        previous = int(self.last.get()[0]) if self.last.exists() else 0
-        counts = windows["count"].astype("int64")
-        prev = counts.shift(1)
-        prev.iloc[0] = previous
-        windows = windows.assign(count=counts, prev_count=prev.astype("int64"))
-        self.last.update((int(counts.iloc[-1]),))
-        yield windows[[f.name for f in COUNTS_WITH_PREVIOUS.fields]]
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        stored = self.last.get()
+        previous = int(stored[0]) if stored is not None else 0
+        for window in sorted(rows, key=lambda r: r["window_start"]):
+            count = int(window["count"])
+            yield Row(
+                dimension=window["dimension"],
+                key=window["key"],
+                window_start=window["window_start"],
+                window_end=window["window_end"],
+                count=count,
+                prev_count=previous,
+            )
+            previous = count
+        self.last.update((previous,))
 
     def close(self) -> None:
         pass
