@@ -77,6 +77,34 @@ def alert_stream(spark: SparkSession, folder: str, end_marker: bool = False, run
     return stream.unionByName(spark.readStream.schema(schema).parquet(marker_dir))
 
 
+def alert_file_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Typed alert files arriving in a folder, oldest first, each file read once."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def classify_into(labelled_stream: DataFrame, out: str, checkpoint: str, name: str) -> DataFrame:
+    """Runs a labelled stream into a file table with the given checkpoint; returns the table.
+
+    Rerunning with the same checkpoint resumes: state and emitted windows carry on.
+    """
+    query = (
+        labelled_stream.writeStream.format("parquet")
+        .queryName(name)
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return labelled_stream.sparkSession.read.schema(labelled_stream.schema).parquet(out)
+
+
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed log files as a stream of lines, oldest file first, each file read once."""
     reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
