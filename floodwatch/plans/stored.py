@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodwatch.functions.time import window_start_micros
 from floodwatch.operators.alarms import label_windows, with_previous_count
 from floodwatch.operators.counts import window_counts
 from floodwatch.operators.reports import STORED_REPORT_COLUMNS, report_rows, to_stored_reports
@@ -48,10 +47,27 @@ def write_merged_store(merged: DataFrame, out: str) -> str:
 
 
 def store_reconcile(spark: SparkSession, folder: str, window_seconds: int = 10) -> DataFrame:
-    """Stored windows checked against windows recomputed from the alerts."""
+    """Stored windows checked against windows recomputed from the alerts.
+
+    Only alerts before the end of the last stored window can meet a stored
+    window, so the alerts are cut there with a plain time filter that reaches
+    the Parquet scan.
+    """
+    stored = compact(read_store(spark, folder))
     alerts = read_alerts(spark, folder)
-    computed = window_counts(alerts, window_seconds)
-    return reconcile(compact(read_store(spark, folder)), computed)
+    last_start = stored.agg(F.max("window_start")).first()[0]
+    if last_start is not None:
+        alerts = alerts.where(F.col("ts") < F.lit(last_start) + F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
+    return reconcile(stored, window_counts(alerts, window_seconds))
+
+
+def spark_micros(value) -> int:
+    """Epoch microseconds of a timestamp collected from Spark (naive values are local)."""
+    from datetime import timezone
+
+    if value.tzinfo is None:
+        value = value.astimezone(timezone.utc)
+    return int(value.timestamp()) * 1_000_000 + value.microsecond
 
 
 def resume_windows(
@@ -64,8 +80,13 @@ def resume_windows(
     """
     resume_at = resume_point(store)
     if resume_at is not None:
-        # Alerts of windows starting at the resume point or later.
-        alerts = alerts.where(window_start_micros("ts", settings.window_seconds) >= F.unix_micros(F.lit(resume_at)))
+        # Windows starting at the resume point or later hold exactly the alerts at
+        # or after the first window boundary not before it: a plain time filter
+        # the Parquet scan can use.
+        w_us = int(settings.window_seconds) * 1_000_000
+        at_us = spark_micros(resume_at)
+        first_start = -(-at_us // w_us) * w_us
+        alerts = alerts.where(F.col("ts") >= F.timestamp_micros(F.lit(first_start)))
     counts = window_counts(alerts, settings.window_seconds)
     seeded = with_previous_count(counts, initial=last_counts(compact(store)))
     return label_windows(seeded, settings).select(*LONG_FORM)
