@@ -78,8 +78,3 @@ FROM ({SAVED_UTC}) GROUP BY ALL"""
 
 SINK_DUPLICATE_AUDIT = f"""SELECT alarmtype, count, protocol, ip, port, "timestamp", count(*) AS copies
 FROM ({SAVED_UTC}) GROUP BY ALL HAVING count(*) > 1"""
-
-REPORT_JDBC_SINK = f"""WITH {classified_cte()}, reports AS ({report_select()})
-SELECT alarmtype, count, protocol, ip, port, "timestamp" FROM ({SAVED_UTC})
-UNION ALL
-SELECT alarm_type, CAST(count AS INTEGER), protocol, ip, port, report_ts FROM reports"""
