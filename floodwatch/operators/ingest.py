@@ -22,9 +22,10 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 REJECT_REASONS = (TOO_FEW_FIELDS, BAD_TIME)
 
-# Lines per ordering chunk in the late-line audit: lines of one chunk are ordered
-# in one task, chunk summaries are ordered once across the whole log.
+# Late-line audit prefix scan: lines per ordering chunk of one file, and the
+# arrival-time span whose chunk summaries are ordered together.
 DEFAULT_AUDIT_CHUNK_LINES = 1 << 16
+DEFAULT_AUDIT_EPOCH_SECONDS = 3600
 
 
 def raw_time(value: str = "value"):
@@ -107,15 +108,17 @@ def late_lines(
     manifest: DataFrame,
     window_seconds: int = 10,
     chunk_lines: int = DEFAULT_AUDIT_CHUNK_LINES,
+    epoch_seconds: int = DEFAULT_AUDIT_EPOCH_SECONDS,
 ) -> DataFrame:
     """Accepted lines that arrive after their window was closed by later-dated lines.
 
     Arrival order is files by ``modified_at`` then ``file_id``, and lines by
     ``line_no`` within a file. ``before`` is the latest event time among the
     lines that arrived earlier; a line is late when its window ends at or before
-    it. The running maximum is taken in two levels so no task orders the whole
-    log: within chunks of ``chunk_lines`` lines of one file, and over the
-    per-chunk maxima in arrival order.
+    it. The running maximum is an exact prefix scan in three levels, so no task
+    orders the whole log: lines within chunks of ``chunk_lines`` lines of a file;
+    chunk maxima within arrival epochs of ``epoch_seconds``; epoch maxima, one
+    row per epoch, across the whole span.
     """
     lines = alerts.select("line_id", "file_id", "line_no", "ts").join(
         manifest.select("file_id", "modified_at"), "file_id", "left"
@@ -128,9 +131,21 @@ def late_lines(
     )
     lines = lines.withColumn("_before_local", F.max("ts").over(earlier_in_chunk))
 
+    epoch_us = F.lit(int(epoch_seconds) * 1_000_000)
     chunks = lines.groupBy("modified_at", "file_id", "_chunk").agg(F.max("ts").alias("_chunk_max"))
-    earlier_chunks = Window.orderBy("modified_at", "file_id", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.select("file_id", "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_before_chunks"))
+    chunks = chunks.withColumn("_epoch", F.floor(F.unix_micros("modified_at") / epoch_us))
+    earlier_in_epoch = (
+        Window.partitionBy("_epoch")
+        .orderBy("modified_at", "file_id", "_chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    chunks = chunks.withColumn("_before_epoch", F.max("_chunk_max").over(earlier_in_epoch))
+    epochs = chunks.groupBy("_epoch").agg(F.max("_chunk_max").alias("_epoch_max"))
+    earlier_epochs = Window.orderBy("_epoch").rowsBetween(Window.unboundedPreceding, -1)
+    epochs = epochs.select("_epoch", F.max("_epoch_max").over(earlier_epochs).alias("_before_epochs"))
+    carry = chunks.join(epochs, "_epoch", "left").select(
+        "file_id", "_chunk", F.greatest("_before_epoch", "_before_epochs").alias("_before_chunks")
+    )
 
     joined = lines.join(carry, ["file_id", "_chunk"], "left")
     before = F.greatest("_before_local", "_before_chunks")

@@ -200,3 +200,31 @@ def test_text_renderings(spark):
         "Report(AlarmGrowth,7,null,null,80,2022-09-12 00:00:09.999)",
         "Report(NormalState,12,TCP,null,null,2022-09-12 00:00:59.999)",
     ]
+
+
+def test_late_lines_prefix_levels_agree_with_brute_force(spark):
+    from floodwatch.operators.ingest import late_lines
+
+    base = utc(2022, 9, 12)
+    # Made-up arrival order: three files, small chunks and epochs to cross every level.
+    manifest = spark.createDataFrame(
+        [(1, base + timedelta(hours=0)), (2, base + timedelta(hours=0, minutes=5)), (3, base + timedelta(hours=3))],
+        "file_id long, modified_at timestamp",
+    )
+    rows, line_id = [], 0
+    offsets = {1: [0, 30, 12, 45, 44, 90], 2: [20, 95, 91, 120], 3: [5, 130, 200, 119, 210]}
+    for file_id, secs in offsets.items():
+        for no, sec in enumerate(secs, start=1):
+            line_id += 1
+            rows.append((line_id, file_id, no, base + timedelta(seconds=sec)))
+    alerts = spark.createDataFrame(rows, "line_id long, file_id long, line_no int, ts timestamp")
+    got = {r["line_id"]: r["lateness_us"] for r in late_lines(alerts, manifest, 10, chunk_lines=2, epoch_seconds=600).collect()}
+
+    want, running = {}, None
+    for line_id, _, _, ts in rows:
+        if running is not None:
+            start = ts.replace(microsecond=0) - timedelta(seconds=ts.second % 10)
+            if start + timedelta(seconds=10) <= running:
+                want[line_id] = int((running - ts).total_seconds() * 1_000_000)
+        running = ts if running is None else max(running, ts)
+    assert got == want and want
