@@ -358,6 +358,19 @@ def monitor_reports(lines: DataFrame, settings: AlarmSettings, year: int) -> Dat
     return report_rows(stream_classify(alerts, settings))
 
 
+def print_report_lines(printed: DataFrame, console_rows: int | None) -> None:
+    """Prints report lines: a sample on the driver, or all of them where they are."""
+    if console_rows is None:
+
+        def print_partition(rows) -> None:
+            for row in rows:
+                print(row["line"])
+
+        printed.foreachPartition(print_partition)
+    elif console_rows > 0:
+        printed.show(console_rows, truncate=False)
+
+
 def start_monitor(
     spark: SparkSession,
     landing: str,
@@ -366,14 +379,16 @@ def start_monitor(
     settings: AlarmSettings = DEFAULT_SETTINGS,
     year: int = DEFAULT_YEAR,
     available_now: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = 20,
     jdbc: dict | None = None,
 ):
     """Starts the whole streaming job: quarantine and reports from arriving log files.
 
     Two queries share the landed files. One writes rejected lines with their
     reason to ``out/quarantine``. The other turns accepted lines into window
-    reports; each micro-batch prints its ``Report(...)`` lines, keeps them all in
+    reports; each micro-batch prints its ``Report(...)`` lines (the first
+    ``console_rows`` on the driver, or with ``None`` every line from the
+    executors that hold them), keeps them all in
     ``out/lines`` and appends the reports to ``report_table`` (or, with ``jdbc``
     options ``url``, ``table`` and ``properties``, to a JDBC table in insert
     batches of 1,000 rows), retrying a failed write up to 5 times. Returns the
@@ -394,8 +409,7 @@ def start_monitor(
         try:
             printed = batch.select(report_line().alias("line"))
             write_batch_idempotently(printed, f"{out}/lines", batch_id)
-            if console_rows:
-                printed.show(console_rows, truncate=False)
+            print_report_lines(printed, console_rows)
             stored = to_stored_reports(batch)
             if jdbc:
                 append_to_jdbc(stored, jdbc["url"], jdbc["table"], jdbc.get("properties"), JDBC_BATCH_ROWS)
@@ -425,6 +439,7 @@ def stream_monitor(
     report_table: str,
     settings: AlarmSettings = DEFAULT_SETTINGS,
     year: int = DEFAULT_YEAR,
+    console_rows: int | None = None,
 ) -> DataFrame:
     """Runs the streaming job over the landed files and returns the report table.
 
@@ -432,7 +447,7 @@ def stream_monitor(
     run delivered, under the report's own column names.
     """
     out = run_folder(spark, "stream_monitor")
-    for query in start_monitor(spark, landing, out, report_table, settings, year):
+    for query in start_monitor(spark, landing, out, report_table, settings, year, console_rows=console_rows):
         run_to_end(query)
     return stored_reports_as_report_rows(spark.read.parquet(report_table))
 
