@@ -223,3 +223,18 @@ def settings_sweep(
         .otherwise(F.lit(NORMAL_STATE))
     )
     return swept.withColumn("alarm_type", label)
+
+
+def busiest_key_share(counts: DataFrame, key: str) -> DataFrame:
+    """Per window: all alerts, the busiest key (ties by code point), its count and share.
+
+    The busiest key comes from the per-task partial top-1 and the total from a
+    map-side combined sum, so a window is never gathered whole; the two one-row-
+    per-window results are then joined on the window.
+    """
+    totals = counts.groupBy("window_start").agg(F.sum("count").cast("long").alias("alerts"))
+    top = top_keys_per_window(counts, key, 1).select(
+        "window_start", F.col(key).alias(f"top_{key}"), F.col("count").alias("top_count")
+    )
+    joined = totals.join(top, "window_start", "inner")
+    return joined.withColumn("share", F.col("top_count") / F.col("alerts"))

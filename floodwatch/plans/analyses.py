@@ -22,6 +22,7 @@ from floodwatch.operators.rollups import (
     alarm_timeline,
     alarm_totals,
     approx_distinct_per_window,
+    busiest_key_share,
     conservation_check,
     count_quantiles,
     distinct_keys,
@@ -248,3 +249,13 @@ def approx_distinct_sources(spark: SparkSession, folder: str, window_seconds: in
 def approx_window_count_quantiles(spark: SparkSession, folder: str, window_seconds: int = 10) -> DataFrame:
     """Approximate quantiles of key window counts per analysis, to choose a limit."""
     return count_quantiles(window_counts(read_alerts(spark, folder), window_seconds))
+
+
+def source_flood_share(spark: SparkSession, folder: str, window_seconds: int = 10) -> DataFrame:
+    """Per window: alerts, the busiest source, its count and its share of the window.
+
+    A share near 1 marks a one-source flood; a flood with a low share comes from
+    many sources at once.
+    """
+    counts = keyed_counts(window_counts(read_alerts(spark, folder), window_seconds, [SOURCE]), "src")
+    return busiest_key_share(counts, "src").select("window_start", "alerts", "top_src", "top_count", "share")

@@ -170,3 +170,9 @@ TOP_SOURCES_PER_WINDOW = f"""SELECT window_start, CAST(rank AS INTEGER) AS rank,
   SELECT window_start, src, count, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, src) AS rank
   FROM ({COUNT_BY_SOURCE})
 ) WHERE rank <= 10"""
+
+SOURCE_FLOOD_SHARE = f"""WITH c AS ({COUNT_BY_SOURCE}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, src) AS r FROM c),
+totals AS (SELECT window_start, sum(count) AS alerts FROM c GROUP BY window_start)
+SELECT t.window_start, t.alerts, r.src AS top_src, r.count AS top_count, r.count / t.alerts AS share
+FROM totals t JOIN ranked r ON r.window_start = t.window_start AND r.r = 1"""

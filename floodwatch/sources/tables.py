@@ -7,7 +7,6 @@ Reads are lazy, so Spark prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floodwatch.functions.time import wall_clock_as_utc
 

@@ -40,6 +40,7 @@ CASES = {
     "alarm_episodes": (analyses.alarm_episode_report, analyses_sql.ALARM_EPISODES, ALERTS),
     "count_conservation_check": (analyses.count_conservation_check, analyses_sql.COUNT_CONSERVATION_CHECK, ALERTS),
     "top_sources_per_window": (analyses.top_sources_per_window, analyses_sql.TOP_SOURCES_PER_WINDOW, ALERTS),
+    "source_flood_share": (analyses.source_flood_share, analyses_sql.SOURCE_FLOOD_SHARE, ALERTS),
     "parse_alert_time": (ingestion.parse_alert_time, ingestion_sql.PARSE_ALERT_TIME, LINES),
     "parse_alerts": (ingestion.parse_alerts, ingestion_sql.PARSE_ALERTS, LINES),
     "quarantine_bad_lines": (ingestion.quarantine_bad_lines, ingestion_sql.QUARANTINE_BAD_LINES, LINES),
