@@ -33,13 +33,22 @@ def raw_time(value: str = "value"):
     return F.substring_index(F.col(value), ",", 1)
 
 
-def parse_lines(lines: DataFrame, year: int, value: str = "value") -> DataFrame:
-    """Adds ``ts``, the six alert fields and ``reason`` (null when accepted)."""
+def parse_lines(lines: DataFrame, year: int, value: str = "value", on_error: str = "quarantine") -> DataFrame:
+    """Adds ``ts``, the six alert fields and ``reason`` (null when accepted).
+
+    ``on_error="fail"`` instead stops the job at the first line that cannot be
+    parsed, as a monitor without a quarantine would.
+    """
     parts = F.split(F.col(value), ",", -1)
     ts = parse_log_time(F.get(parts, 0), year)
     reason = F.when(F.coalesce(F.size(parts), F.lit(0)) < MIN_FIELDS, F.lit(TOO_FEW_FIELDS)).when(
         ts.isNull(), F.lit(BAD_TIME)
     )
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("unparseable alert line ("), reason, F.lit("): "), F.col(value)))
+        reason = F.when(reason.isNotNull(), failure)
+    elif on_error != "quarantine":
+        raise ValueError(f"unknown on_error {on_error!r}")
     fields = [F.get(parts, i + 1).alias(name) for i, name in enumerate(ALERT_FIELDS)]
     return lines.select("*", ts.alias("ts"), *fields, reason.alias("reason"))
 

@@ -26,6 +26,7 @@ from floodwatch.operators.reports import report_rows, to_stored_reports
 from floodwatch.plans.analyses import classify
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sources.tables import ALERT_FIELDS, read_table
+from floodwatch.sinks import write_once
 from floodwatch.workspace import run_folder
 
 TYPED_ALERT_COLUMNS = ("line_id", "file_id", "line_no", "sensor", "path", "ts", *ALERT_FIELDS)
@@ -102,13 +103,13 @@ def ingest_alert_logs_to(
 ) -> tuple[str, str]:
     """Writes the typed alerts and the quarantine as tables under ``out``.
 
-    Both outputs are keyed by ``line_id`` and written whole with overwrite, so a
-    rerun over the same input replaces rather than doubles them. Returns the two
-    table paths.
+    Each holds one row per distinct ``line_id``. A rerun into the same folder
+    finds the committed tables and writes nothing, so rows are never doubled;
+    new input goes to a new folder. Returns the two table paths.
     """
     alerts_path, quarantine_path = f"{out}/alerts", f"{out}/quarantine"
-    typed_alerts(lines, manifest, year).write.mode("overwrite").parquet(alerts_path)
-    quarantined(lines, year).write.mode("overwrite").parquet(quarantine_path)
+    write_once(typed_alerts(lines, manifest, year), alerts_path)
+    write_once(quarantined(lines, year), quarantine_path)
     return alerts_path, quarantine_path
 
 
@@ -138,7 +139,7 @@ def run_batch_monitor(
 
     distinct = distinct_lines(lines)
     parsed = parse_lines(distinct, year)
-    rejected(parsed).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_once(rejected(parsed).select(*QUARANTINE_COLUMNS), f"{out}/quarantine")
     reports = to_stored_reports(report_rows(classify(accepted(parsed), settings)))
     target = report_table or f"{out}/reports"
     if table_exists(spark, target):

@@ -28,7 +28,7 @@ from floodwatch.operators.store import compact
 from floodwatch.plans.analyses import LONG_FORM
 from floodwatch.plans.ingestion import QUARANTINE_COLUMNS, TYPED_ALERT_COLUMNS
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
-from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_to_table, with_retries
+from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_to_table, with_retries, write_once
 from floodwatch.sources.tables import read_alerts, table_path
 from floodwatch.streaming.monitor import (
     end_of_input_marker,
@@ -145,8 +145,8 @@ def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], chec
 
 
 def write_batch_idempotently(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Writes a micro-batch as its own ``batch_id`` partition, replacing any earlier try."""
-    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    """Writes a micro-batch once, as its own ``batch_id`` partition of ``table``."""
+    write_once(batch, f"{table}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

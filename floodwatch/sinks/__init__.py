@@ -91,6 +91,27 @@ def with_retries(write: Callable[[DataFrame, int], None], max_retries: int = MAX
     return run
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session uses for it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Writes ``df`` to ``path`` unless a committed write is already there.
+
+    A retried or replayed writer finds the earlier commit and skips, so output
+    is written exactly once without deleting anything; leftovers of an attempt
+    that never committed are invisible to readers. Returns whether it wrote.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("append").format(fmt).save(path)
+    return True
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema

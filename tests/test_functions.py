@@ -228,3 +228,13 @@ def test_late_lines_prefix_levels_agree_with_brute_force(spark):
                 want[line_id] = int((running - ts).total_seconds() * 1_000_000)
         running = ts if running is None else max(running, ts)
     assert got == want and want
+
+
+def test_parse_lines_can_fail_on_a_bad_line(spark):
+    from pyspark.errors import PySparkException
+
+    good = spark.createDataFrame(LINES[:2], "line_id long, value string")
+    assert accepted(parse_lines(good, 2022, on_error="fail")).count() == 2
+    bad = spark.createDataFrame(LINES, "line_id long, value string")
+    with pytest.raises(PySparkException):
+        accepted(parse_lines(bad, 2022, on_error="fail")).count()
