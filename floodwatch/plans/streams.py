@@ -282,7 +282,9 @@ def ingest_batch(batch: DataFrame, alerts_table: str, quarantine_table: str, yea
     spark = batch.sparkSession
     parsed = parse_lines(batch.dropDuplicates(["line_id"]), year).persist()
     try:
-        typed = accepted(parsed).select(*TYPED_ALERT_COLUMNS).withColumn("event_date", F.to_date("ts"))
+        # The UTC calendar date of the event, whatever the session zone.
+        utc_day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int")
+        typed = accepted(parsed).select(*TYPED_ALERT_COLUMNS).withColumn("event_date", F.date_from_unix_date(utc_day))
         bad = rejected(parsed).select(*QUARANTINE_COLUMNS)
         dates = [r[0] for r in typed.select("event_date").distinct().collect()]
         try:
