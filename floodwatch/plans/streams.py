@@ -203,9 +203,13 @@ def stream_bounded_replay(spark: SparkSession, folder: str, settings: AlarmSetti
 
 
 def stream_alarm_messages(
-    spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, console_rows: int = 20
+    spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, console_rows: int | None = None
 ) -> DataFrame:
-    """Alarm notices printed as windows close, and kept in a notice table."""
+    """Alarm notices printed as windows close, and kept in a notice table.
+
+    Every notice is printed by default (``console_rows=None``); a number prints
+    only that many per micro-batch on the driver.
+    """
     use_rocksdb_state(spark)
     run = run_folder(spark, "stream_alarm_messages")
     notices = alarm_notices(stream_classify(alert_stream(spark, folder), settings))
@@ -215,8 +219,7 @@ def stream_alarm_messages(
         batch.persist()
         try:
             write_batch_idempotently(batch, table, batch_id)
-            if console_rows:
-                batch.select("message").show(console_rows, truncate=False)
+            print_report_lines(batch, console_rows, column="message")
         finally:
             batch.unpersist()
 
@@ -360,17 +363,17 @@ def monitor_reports(lines: DataFrame, settings: AlarmSettings, year: int) -> Dat
     return report_rows(stream_classify(alerts, settings))
 
 
-def print_report_lines(printed: DataFrame, console_rows: int | None) -> None:
-    """Prints report lines: a sample on the driver, or all of them where they are."""
+def print_report_lines(printed: DataFrame, console_rows: int | None, column: str = "line") -> None:
+    """Prints a text column: a sample on the driver, or with ``None`` every row where it is."""
     if console_rows is None:
 
         def print_partition(rows) -> None:
             for row in rows:
-                print(row["line"])
+                print(row[column])
 
-        printed.foreachPartition(print_partition)
+        printed.select(column).foreachPartition(print_partition)
     elif console_rows > 0:
-        printed.show(console_rows, truncate=False)
+        printed.select(column).show(console_rows, truncate=False)
 
 
 def start_monitor(
