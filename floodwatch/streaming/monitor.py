@@ -32,8 +32,12 @@ END_OF_INPUT_KEY = "\u0000end-of-input"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps stream state in RocksDB (required by the stateful processor)."""
+    """Keeps stream state in RocksDB (required by the stateful processor).
+
+    Also skips RocksDB's read-before-write row tracking, which only feeds a metric.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def stream_window_counts(
