@@ -202,6 +202,22 @@ def stream_bounded_replay(spark: SparkSession, folder: str, settings: AlarmSetti
     return run_into_files(labelled, f"{run}/windows", "stream_bounded_replay")
 
 
+def stream_resume_monitor(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The alert stream started from the stored window table instead of a checkpoint.
+
+    Windows the store already holds are skipped, and each key's previous count
+    continues from its last stored window, so a monitor whose checkpoint is gone
+    picks up where its stored results end.
+    """
+    from floodwatch.plans.stored import read_store
+
+    use_rocksdb_state(spark)
+    out = f"{run_folder(spark, 'stream_resume_monitor')}/windows"
+    alerts, initial = resume_input(alert_stream(spark, folder), read_store(spark, folder), settings)
+    labelled = stream_classify(alerts, settings, initial=initial).select(*LONG_FORM)
+    return run_into_files(labelled, out, "stream_resume_monitor")
+
+
 def stream_alarm_messages(
     spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, console_rows: int | None = None
 ) -> DataFrame:
@@ -357,10 +373,36 @@ def stream_late_drop(
     return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long, open_windows long")
 
 
-def monitor_reports(lines: DataFrame, settings: AlarmSettings, year: int) -> DataFrame:
-    """Six-column reports of closed windows from a stream of log lines."""
+def monitor_reports(
+    lines: DataFrame, settings: AlarmSettings, year: int, resume_from: DataFrame | None = None
+) -> DataFrame:
+    """Six-column reports of closed windows from a stream of log lines.
+
+    With ``resume_from`` (a stored long-form window table), alerts of windows
+    already stored are skipped and each key continues from its last stored count.
+    """
     alerts = accepted(parse_lines(lines, year)).dropDuplicates(["line_id"])
-    return report_rows(stream_classify(alerts, settings))
+    initial = None
+    if resume_from is not None:
+        alerts, initial = resume_input(alerts, resume_from, settings)
+    return report_rows(stream_classify(alerts, settings, initial=initial))
+
+
+def resume_input(alerts: DataFrame, store: DataFrame, settings: AlarmSettings):
+    """The alerts after a store's resume point, and each stored key's last count.
+
+    The resume point is the latest stored window end; alerts before the first
+    window boundary at or after it belong to stored windows and are skipped.
+    """
+    from floodwatch.operators.store import compact, last_counts, resume_point
+    from floodwatch.plans.stored import spark_micros
+
+    resume_at = resume_point(store)
+    if resume_at is not None:
+        w_us = int(settings.window_seconds) * 1_000_000
+        first_start = -(-spark_micros(resume_at) // w_us) * w_us
+        alerts = alerts.where(F.col("ts") >= F.timestamp_micros(F.lit(first_start)))
+    return alerts, last_counts(compact(store))
 
 
 def print_report_lines(printed: DataFrame, console_rows: int | None, column: str = "line") -> None:
@@ -386,6 +428,7 @@ def start_monitor(
     available_now: bool = True,
     console_rows: int | None = 20,
     jdbc: dict | None = None,
+    resume_from: DataFrame | None = None,
 ):
     """Starts the whole streaming job: quarantine and reports from arriving log files.
 
@@ -397,7 +440,8 @@ def start_monitor(
     ``out/lines`` and appends the reports to ``report_table`` (or, with ``jdbc``
     options ``url``, ``table`` and ``properties``, to a JDBC table in insert
     batches of 1,000 rows), retrying a failed write up to 5 times. Returns the
-    two running queries.
+    two running queries. ``resume_from`` (a stored window table) lets a first
+    start without checkpoint continue where the stored results end.
     """
     from floodwatch.sinks import append_to_jdbc
 
@@ -426,7 +470,7 @@ def start_monitor(
     queries = []
     for name, stream, write in (
         ("monitor_quarantine", lines, quarantine),
-        ("monitor_reports", monitor_reports(lines, settings, year), deliver),
+        ("monitor_reports", monitor_reports(lines, settings, year, resume_from), deliver),
     ):
         queries.append(
             stream.writeStream.queryName(name)

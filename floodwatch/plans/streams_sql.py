@@ -8,6 +8,7 @@ still held open when the input stops, and a bounded replay closes them all.
 from __future__ import annotations
 
 from floodwatch.plans.analyses_sql import ALARM_MESSAGES, CLASSIFY_ALARM, classified_cte
+from floodwatch.plans.stored_sql import RESUME_MONITOR
 
 LAST_EVENT = "(SELECT make_timestamp(epoch_us(max(ts))) FROM alerts)"
 
@@ -25,3 +26,5 @@ SELECT dimension, key, window_start, count FROM classified WHERE window_end > {L
 
 STREAM_ALARM_MESSAGES = f"""SELECT * FROM ({ALARM_MESSAGES})
 WHERE window_start + INTERVAL 10 SECOND <= {LAST_EVENT}"""
+
+STREAM_RESUME_MONITOR = f"""SELECT * FROM ({RESUME_MONITOR}) WHERE window_end <= {LAST_EVENT}"""

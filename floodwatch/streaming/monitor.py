@@ -64,13 +64,22 @@ def stream_window_counts(
     )
 
 
-def stream_previous_counts(counts: DataFrame) -> DataFrame:
-    """Closed windows with the key's previous emitted count, carried in state."""
+def stream_previous_counts(counts: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Closed windows with the key's previous emitted count, carried in state.
+
+    ``initial`` holds ``(dimension, key, last_count)``, each key's count before the
+    stream starts (for instance from a stored window table); it seeds state only
+    when the query starts without a checkpoint.
+    """
+    seed = None
+    if initial is not None:
+        seed = initial.select("dimension", "key", F.col("last_count").cast("long")).groupBy("dimension", "key")
     return counts.groupBy("dimension", "key").transformWithState(
         statefulProcessor=PreviousCountProcessor(),
         outputStructType=COUNTS_WITH_PREVIOUS,
         outputMode="Append",
         timeMode="None",
+        initialState=seed,
     )
 
 
@@ -79,10 +88,15 @@ def stream_classify(
     settings: AlarmSettings = DEFAULT_SETTINGS,
     dimensions: Sequence[Dimension] = DEFAULT_DIMENSIONS,
     delay: str = "0 seconds",
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """The labelled long form on a stream: each closed key window once, labelled."""
+    """The labelled long form on a stream: each closed key window once, labelled.
+
+    ``initial`` optionally seeds each key's previous count (see
+    ``stream_previous_counts``).
+    """
     counts = stream_window_counts(alerts, settings.window_seconds, dimensions, delay)
-    labelled = label_windows(stream_previous_counts(counts), settings)
+    labelled = label_windows(stream_previous_counts(counts, initial), settings)
     return labelled.where(F.col("key") != F.lit(END_OF_INPUT_KEY))
 
 

@@ -47,6 +47,11 @@ class PreviousCountProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_count", LAST_COUNT_SCHEMA)
 
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        """Seeds a key's last count (``last_count``) from stored results on a first start."""
+        if initialState["last_count"] is not None:
+            self.last.update((int(initialState["last_count"]),))
+
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         stored = self.last.get()
         previous = int(stored[0]) if stored is not None else 0

@@ -106,3 +106,21 @@ def test_late_rows_held_windows_and_restart(spark):
     again = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema))
     table = streams.classify_into(again, f"{root}/b/out", f"{root}/b/ck", "files_restarted")
     assert _source_windows(table) == [(0, 4, 0), (10, 2, 4), (20, 2, 2), (40, 1, 2)]
+
+
+def test_stream_resumed_from_store_equals_batch_resume(spark):
+    from floodwatch.plans.stored import read_store, resume_windows
+    from floodwatch.settings import DEFAULT_SETTINGS
+
+    folder = data_dir("sf0.001")
+    store = read_store(spark, folder)
+    alerts, initial = streams.resume_input(streams.alert_stream(spark, folder), store, DEFAULT_SETTINGS)
+    root = tempfile.mkdtemp(prefix="resume-stream-")
+    table = streams.classify_into(stream_classify(alerts, initial=initial), f"{root}/out", f"{root}/ck", "resumed")
+    _, got = spark_rows(table.select(*LONG))
+    batch = resume_windows(read_alerts(spark, folder), store)
+    _, want = spark_rows(closed_by_last_event(spark, folder, batch).select(*LONG))
+    assert_same_rows(got, want)
+    # Some keys really continue from the store rather than from zero.
+    assert any(prev > 0 and start == min(s for d, k, s, *_ in got if (d, k) == (dim, key))
+               for dim, key, start, _, _, prev, _ in got)
