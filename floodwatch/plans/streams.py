@@ -378,14 +378,16 @@ def monitor_reports(
 ) -> DataFrame:
     """Six-column reports of closed windows from a stream of log lines.
 
-    With ``resume_from`` (a stored long-form window table), alerts of windows
-    already stored are skipped and each key continues from its last stored count.
+    A line read twice counts once: copies share a ``line_id`` and a window, and
+    the window count counts each line id once. With ``resume_from`` (a stored
+    long-form window table), alerts of windows already stored are skipped and
+    each key continues from its last stored count.
     """
-    alerts = accepted(parse_lines(lines, year)).dropDuplicates(["line_id"])
+    alerts = accepted(parse_lines(lines, year))
     initial = None
     if resume_from is not None:
         alerts, initial = resume_input(alerts, resume_from, settings)
-    return report_rows(stream_classify(alerts, settings, initial=initial))
+    return report_rows(stream_classify(alerts, settings, initial=initial, distinct_by="line_id"))
 
 
 def resume_input(alerts: DataFrame, store: DataFrame, settings: AlarmSettings):

@@ -45,16 +45,31 @@ def stream_window_counts(
     window_seconds: int = 10,
     dimensions: Sequence[Dimension] = DEFAULT_DIMENSIONS,
     delay: str = "0 seconds",
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Tumbling window counts per ``(dimension, key)`` for append-mode output.
 
     The watermark is set on the raw alerts and the dimension filters are applied
     after ``stack``, so alerts a dimension skips (ICMP for ports) still advance
     event time, as in the batch semantics.
+
+    ``distinct_by`` counts each value of that column once per window (copies of
+    a log line under one ``line_id``): a first aggregate keeps one row per value
+    and window while the window is open, and the dimensions are counted from
+    those rows. The de-duplication state lives only as long as the window,
+    unlike a stream-wide de-duplication.
     """
     timed = alerts.withWatermark("ts", delay)
-    stacked = stack_dimensions(timed, dimensions, keep=("ts",))
-    counted = stacked.groupBy("dimension", "key", F.window("ts", f"{int(window_seconds)} seconds")).count()
+    window = F.window("ts", f"{int(window_seconds)} seconds").alias("window")
+    if distinct_by is None:
+        stacked = stack_dimensions(timed, dimensions, keep=("ts",))
+        counted = stacked.groupBy("dimension", "key", window).count()
+    else:
+        # Copies are identical rows, so any one of them stands for the line.
+        fields = sorted({d.key for d in dimensions} | {"proto"})
+        once = timed.groupBy(window, distinct_by).agg(*[F.first(c).alias(c) for c in fields])
+        stacked = stack_dimensions(once, dimensions, keep=("window",))
+        counted = stacked.groupBy("dimension", "key", "window").count()
     return counted.select(
         "dimension",
         "key",
@@ -89,13 +104,15 @@ def stream_classify(
     dimensions: Sequence[Dimension] = DEFAULT_DIMENSIONS,
     delay: str = "0 seconds",
     initial: DataFrame | None = None,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """The labelled long form on a stream: each closed key window once, labelled.
 
     ``initial`` optionally seeds each key's previous count (see
-    ``stream_previous_counts``).
+    ``stream_previous_counts``); ``distinct_by`` counts each value of that column
+    once per window (see ``stream_window_counts``).
     """
-    counts = stream_window_counts(alerts, settings.window_seconds, dimensions, delay)
+    counts = stream_window_counts(alerts, settings.window_seconds, dimensions, delay, distinct_by)
     labelled = label_windows(stream_previous_counts(counts, initial), settings)
     return labelled.where(F.col("key") != F.lit(END_OF_INPUT_KEY))
 
