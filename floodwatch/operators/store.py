@@ -56,16 +56,20 @@ def merge_windows(store: DataFrame, fresh: DataFrame) -> DataFrame:
     return merged.select(*WINDOW_KEY, "_row.window_end", "_row.count", "_row.prev_count", "_row.alarm_type")
 
 
-def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:
+def reconcile(stored: DataFrame, computed: DataFrame, lo=None, hi=None) -> DataFrame:
     """Windows where stored and recomputed counts disagree, over the span both cover.
 
     ``stored`` is the compacted store and ``computed`` holds recomputed
     ``(dimension, key, window_start, count)``. The overlap runs from the earliest
     computed window through the latest stored window. Status is ``missing``
-    (computed only), ``extra`` (stored only) or ``different``.
+    (computed only), ``extra`` (stored only) or ``different``. Callers that know
+    the bounds (the earliest alert window, the latest stored window) pass them in
+    ``lo`` and ``hi`` and spare a job over the recomputed counts.
     """
-    lo = computed.agg(F.min("window_start")).first()[0]
-    hi = stored.agg(F.max("window_start")).first()[0]
+    if lo is None:
+        lo = computed.agg(F.min("window_start")).first()[0]
+    if hi is None:
+        hi = stored.agg(F.max("window_start")).first()[0]
     if lo is None or hi is None:
         return stored.sparkSession.createDataFrame(
             [], "dimension string, key string, window_start timestamp, stored_count bigint, computed_count bigint, status string"

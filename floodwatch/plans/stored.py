@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodwatch.functions.time import window_start_micros
 from floodwatch.operators.alarms import label_windows, with_previous_count
 from floodwatch.operators.counts import window_counts
 from floodwatch.operators.reports import STORED_REPORT_COLUMNS, report_rows, to_stored_reports
@@ -56,9 +57,13 @@ def store_reconcile(spark: SparkSession, folder: str, window_seconds: int = 10)
     stored = compact(read_store(spark, folder))
     alerts = read_alerts(spark, folder)
     last_start = stored.agg(F.max("window_start")).first()[0]
+    # The earliest alert window, from a scan of one column rather than the counts.
+    first_start = alerts.agg(
+        F.timestamp_micros(F.min(window_start_micros("ts", window_seconds)))
+    ).first()[0]
     if last_start is not None:
         alerts = alerts.where(F.col("ts") < F.lit(last_start) + F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
-    return reconcile(stored, window_counts(alerts, window_seconds))
+    return reconcile(stored, window_counts(alerts, window_seconds), lo=first_start, hi=last_start)
 
 
 def spark_micros(value) -> int:
