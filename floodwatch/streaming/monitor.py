@@ -21,12 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from floodwatch.operators.alarms import label_windows
 from floodwatch.operators.counts import stack_dimensions
 from floodwatch.settings import DEFAULT_DIMENSIONS, DEFAULT_SETTINGS, AlarmSettings, Dimension
-from floodwatch.streaming.state import COUNTS_WITH_PREVIOUS, PreviousCountProcessor
+from floodwatch.streaming.state import COUNTS_WITH_PREVIOUS, BucketedPreviousCountProcessor, PreviousCountProcessor
 
 log = logging.getLogger(__name__)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Hash buckets per dimension for the previous-count state; fixed per checkpoint.
+STATE_BUCKETS = 1024
+
 # Reserved text of the end-of-input marker's key; its window is never emitted.
 END_OF_INPUT_KEY = "\u0000end-of-input"
 
@@ -79,13 +82,37 @@ def stream_window_counts(
     )
 
 
-def stream_previous_counts(counts: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def stream_previous_counts(
+    counts: DataFrame, initial: DataFrame | None = None, buckets: int | None = STATE_BUCKETS
+) -> DataFrame:
     """Closed windows with the key's previous emitted count, carried in state.
 
     ``initial`` holds ``(dimension, key, last_count)``, each key's count before the
     stream starts (for instance from a stored window table); it seeds state only
-    when the query starts without a checkpoint.
+    when the query starts without a checkpoint. With ``buckets``, keys are handled
+    in that many hash buckets per dimension (fixed for the life of a checkpoint);
+    ``None`` handles each key in its own call.
     """
+    if buckets:
+        bucket = F.pmod(F.xxhash64("key"), F.lit(int(buckets)))
+        seed = None
+        if initial is not None:
+            seed = (
+                initial.select("dimension", "key", F.col("last_count").cast("long"))
+                .withColumn("_bucket", bucket)
+                .groupBy("dimension", "_bucket")
+            )
+        return (
+            counts.withColumn("_bucket", bucket)
+            .groupBy("dimension", "_bucket")
+            .transformWithStateInPandas(
+                statefulProcessor=BucketedPreviousCountProcessor(),
+                outputStructType=COUNTS_WITH_PREVIOUS,
+                outputMode="Append",
+                timeMode="None",
+                initialState=seed,
+            )
+        )
     seed = None
     if initial is not None:
         seed = initial.select("dimension", "key", F.col("last_count").cast("long")).groupBy("dimension", "key")
@@ -105,15 +132,16 @@ def stream_classify(
     delay: str = "0 seconds",
     initial: DataFrame | None = None,
     distinct_by: str | None = None,
+    buckets: int | None = STATE_BUCKETS,
 ) -> DataFrame:
     """The labelled long form on a stream: each closed key window once, labelled.
 
-    ``initial`` optionally seeds each key's previous count (see
-    ``stream_previous_counts``); ``distinct_by`` counts each value of that column
-    once per window (see ``stream_window_counts``).
+    ``initial`` optionally seeds each key's previous count and ``buckets`` sets
+    how keys are grouped for it (see ``stream_previous_counts``); ``distinct_by``
+    counts each value of that column once per window (see ``stream_window_counts``).
     """
     counts = stream_window_counts(alerts, settings.window_seconds, dimensions, delay, distinct_by)
-    labelled = label_windows(stream_previous_counts(counts, initial), settings)
+    labelled = label_windows(stream_previous_counts(counts, initial, buckets), settings)
     return labelled.where(F.col("key") != F.lit(END_OF_INPUT_KEY))
 
 

@@ -1,10 +1,15 @@
 """The per-key previous count on a stream, kept in state across micro-batches.
 
 Spark has no ``lag`` on streams, so the closed windows coming out of the window
-count are grouped by ``(dimension, key)`` and handed to a stateful processor that
-keeps one value per key: the count of its last emitted window. A micro-batch can
-close several windows of one key, so they are ordered by start first. State
-never expires: a key's previous window may be arbitrarily old.
+count go to a stateful processor that remembers, per ``(dimension, key)``, the
+count of the key's last emitted window. A micro-batch can close several windows
+of one key, so they are ordered by start first. State never expires: a key's
+previous window may be arbitrarily old.
+
+Two processors keep the same state. ``BucketedPreviousCountProcessor`` (the
+default) groups keys into fixed hash buckets and handles a bucket's windows in
+one vectorised pandas call with a map from key to last count; it does about
+half the work of ``PreviousCountProcessor``, which handles one key per call.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -70,3 +76,44 @@ class PreviousCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+KEY_SCHEMA = StructType([StructField("key", StringType(), True)])
+
+
+class BucketedPreviousCountProcessor(StatefulProcessor):
+    """The previous-count carry for many keys at once.
+
+    Keys are grouped into a fixed number of hash buckets per dimension; each
+    bucket keeps a map from key to its last count. One call handles all windows
+    of a bucket closing in a micro-batch with vectorised pandas operations, so
+    Python work grows with windows, not with calls per key. State still holds
+    exactly one entry per key and never expires.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getMapState("last_count", KEY_SCHEMA, LAST_COUNT_SCHEMA)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Seeds the bucket's keys from stored last counts on a first start."""
+        for k, c in zip(initialState["key"], initialState["last_count"]):
+            if c is not None and not pd.isna(c):
+                self.last.updateValue((k,), (int(c),))
+
+    def handleInputRows(self, key, rows, timerValues):
+        windows = pd.concat(list(rows), ignore_index=True).sort_values(["key", "window_start"], kind="stable")
+        counts = windows["count"].astype("int64")
+        prev = counts.groupby(windows["key"].to_numpy()).shift(1)
+        first = prev.isna().to_numpy()
+        first_keys = windows["key"].to_numpy()[first]
+        seeds = []
+        for k in first_keys:
+            stored = self.last.getValue((k,))
+            seeds.append(int(stored[0]) if stored is not None else 0)
+        prev = prev.to_numpy(dtype="float64", na_value=0.0)
+        prev[first] = seeds
+        last_rows = ~windows["key"].duplicated(keep="last").to_numpy()
+        for k, c in zip(windows["key"].to_numpy()[last_rows], counts.to_numpy()[last_rows]):
+            self.last.updateValue((k,), (int(c),))
+        out = windows.assign(count=counts.to_numpy(), prev_count=prev.astype("int64"))
+        yield out[[f.name for f in COUNTS_WITH_PREVIOUS.fields]]

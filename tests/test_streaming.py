@@ -7,6 +7,7 @@ import tempfile
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from floodwatch.plans import analyses, streams
@@ -82,7 +83,8 @@ def _source_windows(table):
     return sorted(out)
 
 
-def test_late_rows_held_windows_and_restart(spark):
+@pytest.mark.parametrize("buckets", [1024, None])
+def test_late_rows_held_windows_and_restart(spark, buckets):
     root = tempfile.mkdtemp(prefix="stream-files-")
     now = time.time()
     schema = None
@@ -91,19 +93,19 @@ def test_late_rows_held_windows_and_restart(spark):
 
     # One file per micro-batch: second 3 is one batch late and still counted,
     # second 4 is two batches late and dropped.
-    one_by_one = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema, 1))
+    one_by_one = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema, 1), buckets=buckets)
     table = streams.classify_into(one_by_one, f"{root}/a/out", f"{root}/a/ck", "files_one_by_one")
     assert _source_windows(table) == [(0, 3, 0), (10, 2, 3), (20, 2, 2)]
 
     # All files in one batch: nothing is late; the window at 40 s stays open.
-    together = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema))
+    together = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema), buckets=buckets)
     table = streams.classify_into(together, f"{root}/b/out", f"{root}/b/ck", "files_together")
     assert _source_windows(table) == [(0, 4, 0), (10, 2, 4), (20, 2, 2)]
 
     # A restart with an end-of-input marker a day later restores state and closes it.
     end_of_input_marker(spark, f"{root}/in/end", schema, datetime(2022, 6, 4, tzinfo=timezone.utc))
     os.utime(f"{root}/in/end", (now, now))
-    again = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema))
+    again = stream_classify(streams.alert_file_stream(spark, f"{root}/in/*", schema), buckets=buckets)
     table = streams.classify_into(again, f"{root}/b/out", f"{root}/b/ck", "files_restarted")
     assert _source_windows(table) == [(0, 4, 0), (10, 2, 4), (20, 2, 2), (40, 1, 2)]
 
