@@ -126,3 +126,26 @@ def test_stream_resumed_from_store_equals_batch_resume(spark):
     # Some keys really continue from the store rather than from zero.
     assert any(prev > 0 and start == min(s for d, k, s, *_ in got if (d, k) == (dim, key))
                for dim, key, start, _, _, prev, _ in got)
+
+
+def test_failed_batch_writes_are_retried_inside_a_stream(spark):
+    from floodwatch.sinks import write_once
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="retry-stream-")
+    attempts = []
+
+    def flaky(batch, batch_id):
+        attempts.append(batch_id)
+        if len(attempts) <= 2:
+            raise OSError("made-up transient sink failure for the test")
+        write_once(batch, f"{root}/out/batch_id={batch_id}")
+
+    counts = streams.stream_window_counts(streams.alert_stream(spark, folder))
+    streams.run_batches(counts, flaky, f"{root}/ck", "retried_counts")
+    got = spark.read.parquet(f"{root}/out").drop("batch_id")
+    _, got_rows = spark_rows(got.select("dimension", "key", "window_start", "count"))
+    batch = closed_by_last_event(spark, folder, analyses.classify_alarm(spark, folder))
+    _, want = spark_rows(batch.select("dimension", "key", "window_start", "count"))
+    assert_same_rows(got_rows, want)
+    assert len(attempts) > 2
