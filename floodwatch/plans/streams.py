@@ -144,9 +144,11 @@ def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], chec
     return run_to_end(query)
 
 
-def write_batch_idempotently(batch: DataFrame, table: str, batch_id: int) -> None:
+def write_batch_idempotently(
+    batch: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
     """Writes a micro-batch once, as its own ``batch_id`` partition of ``table``."""
-    write_once(batch, f"{table}/batch_id={batch_id}")
+    write_once(batch, f"{table}/batch_id={batch_id}", partition_by=partition_by)
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -291,33 +293,24 @@ def alert_log_stream(spark: SparkSession, landing: str, manifest: DataFrame) ->
     return read_batches(spark, table, lines.schema)
 
 
-def ingest_batch(batch: DataFrame, alerts_table: str, quarantine_table: str, year: int) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, alerts_table: str, quarantine_table: str, year: int) -> None:
     """Parses a batch of lines into the typed alert and quarantine tables, once per line.
 
-    Both tables are partitioned by event date (or by reason); a line already in
-    the table, from an earlier batch, a retry or a restart, is skipped by an
-    anti-join against the affected partitions only.
+    Both tables are written once per batch id (typed alerts partitioned by
+    event date inside it). The file source reads each file in exactly one
+    batch, so a line can only come back when its batch is replayed after a
+    failure or restart, and the replay finds the committed batch and skips it.
+    No check reads earlier batches, so a batch costs the same however much is
+    already stored; readers still prune on ``event_date``.
     """
-    spark = batch.sparkSession
     parsed = parse_lines(batch.dropDuplicates(["line_id"]), year).persist()
     try:
         # The UTC calendar date of the event, whatever the session zone.
         utc_day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int")
         typed = accepted(parsed).select(*TYPED_ALERT_COLUMNS).withColumn("event_date", F.date_from_unix_date(utc_day))
         bad = rejected(parsed).select(*QUARANTINE_COLUMNS)
-        dates = [r[0] for r in typed.select("event_date").distinct().collect()]
-        try:
-            existing = spark.read.parquet(alerts_table).where(F.col("event_date").isin(dates)).select("line_id")
-            typed = typed.join(existing, "line_id", "left_anti")
-        except Exception:
-            pass
-        typed.write.mode("append").partitionBy("event_date").parquet(alerts_table)
-        try:
-            seen = spark.read.parquet(quarantine_table).select("line_id")
-            bad = bad.join(seen, "line_id", "left_anti")
-        except Exception:
-            pass
-        bad.write.mode("append").parquet(quarantine_table)
+        write_batch_idempotently(typed, alerts_table, batch_id, partition_by=["event_date"])
+        write_batch_idempotently(bad, quarantine_table, batch_id)
     finally:
         parsed.unpersist()
 
@@ -331,7 +324,7 @@ def stream_ingest_alerts(
     lines = with_manifest_columns(line_stream(spark, landing), manifest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, alerts_table, quarantine_table, year)
+        ingest_batch(batch, batch_id, alerts_table, quarantine_table, year)
 
     run_batches(lines, write, f"{run}/checkpoint", "stream_ingest_alerts")
     return spark.read.parquet(alerts_table).select(*TYPED_ALERT_COLUMNS)

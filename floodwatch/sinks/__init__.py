@@ -99,16 +99,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Writes ``df`` to ``path`` unless a committed write is already there.
 
     A retried or replayed writer finds the earlier commit and skips, so output
     is written exactly once without deleting anything; leftovers of an attempt
-    that never committed are invisible to readers. Returns whether it wrote.
+    that never committed are invisible to readers. ``partition_by`` lays the
+    rows out in column-value folders under ``path``. Returns whether it wrote.
     """
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return False
-    df.write.mode("append").format(fmt).save(path)
+    writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return True
 
 

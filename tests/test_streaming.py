@@ -149,3 +149,29 @@ def test_failed_batch_writes_are_retried_inside_a_stream(spark):
     _, want = spark_rows(batch.select("dimension", "key", "window_start", "count"))
     assert_same_rows(got_rows, want)
     assert len(attempts) > 2
+
+
+def test_ingest_batch_is_stored_once_per_batch_id(spark):
+    run = tempfile.mkdtemp(prefix="ingest-")
+    alerts, quarantine = f"{run}/alerts", f"{run}/quarantine"
+    cols = "line_id long, file_id long, line_no long, sensor string, path string, value string"
+    # Made-up log lines for the test: two days, one copied line and one broken line.
+    first = spark.createDataFrame(
+        [
+            (1, 7, 1, "s1", "a.log", "09/12-23:59:59.500000 ,port sweep,TCP,10.0.0.1,1000,192.168.1.1,80"),
+            (1, 7, 1, "s1", "a.log", "09/12-23:59:59.500000 ,port sweep,TCP,10.0.0.1,1000,192.168.1.1,80"),
+            (2, 7, 2, "s1", "a.log", "09/13-00:00:00.250000 ,port sweep,UDP,10.0.0.2,1001,192.168.1.2,53"),
+            (3, 7, 3, "s1", "a.log", "not an alert line"),
+        ],
+        cols,
+    )
+    second = spark.createDataFrame(
+        [(4, 8, 1, "s2", "b.log", "09/13-00:00:01.000000 ,flood,ICMP,10.0.0.3,,192.168.1.3,")], cols
+    )
+    streams.ingest_batch(first, 0, alerts, quarantine, 2022)
+    streams.ingest_batch(first, 0, alerts, quarantine, 2022)  # replay of the same batch
+    streams.ingest_batch(second, 1, alerts, quarantine, 2022)
+    stored = spark.read.parquet(alerts)
+    assert sorted(r["line_id"] for r in stored.collect()) == [1, 2, 4]
+    assert stored.where(F.col("event_date") == F.lit("2022-09-13").cast("date")).count() == 2
+    assert [r["line_id"] for r in spark.read.parquet(quarantine).collect()] == [3]
