@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodwatch.functions.time import window_start_micros
 from floodwatch.operators.alarms import count_alarms, growth_alarms, label_windows, with_previous_count
 from floodwatch.operators.counts import exclude_icmp, keyed_counts, packet_rate, window_counts
 from floodwatch.operators.reports import alarm_notices, report_lines, report_rows
@@ -259,3 +260,23 @@ def source_flood_share(spark: SparkSession, folder: str, window_seconds: int = 1
     """
     counts = keyed_counts(window_counts(read_alerts(spark, folder), window_seconds, [SOURCE]), "src")
     return busiest_key_share(counts, "src").select("window_start", "alerts", "top_src", "top_count", "share")
+
+
+def incident_targets(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What each flooding or surging source hit during its incidents: destination, protocol, port.
+
+    Alerts are counted per source, window and target before they meet the incidents.
+    """
+    alerts, span = read_alerts(spark, folder), int(settings.window_seconds) * 1_000_000
+    incidents = alarm_episodes(classify(alerts, settings).where(F.col("dimension") == "src"))
+    starts = F.sequence(F.unix_micros("episode_start"), F.unix_micros("episode_end") - span, F.lit(span))
+    windows = incidents.select(F.col("key").alias("src"), "episode_start", "episode_end", F.col("alerts").alias("total"), F.explode(starts).alias("start"))
+    target = ["dst", "proto", "dst_port"]
+    hits = alerts.groupBy("src", window_start_micros("ts", settings.window_seconds).alias("start"), *target).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return (
+        hits.join(windows, ["src", "start"])
+        .groupBy("src", "episode_start", "episode_end", *target)
+        .agg(F.sum("n").alias("alerts"), (F.sum("n") / F.first("total")).alias("share"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    )

@@ -26,7 +26,7 @@ from floodwatch.operators.reports import report_rows, to_stored_reports
 from floodwatch.plans.analyses import classify
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sources.tables import ALERT_FIELDS, read_table
-from floodwatch.sinks import write_once
+from floodwatch.sinks import append_new
 from floodwatch.workspace import run_folder
 
 TYPED_ALERT_COLUMNS = ("line_id", "file_id", "line_no", "sensor", "path", "ts", *ALERT_FIELDS)
@@ -103,13 +103,13 @@ def ingest_alert_logs_to(
 ) -> tuple[str, str]:
     """Writes the typed alerts and the quarantine as tables under ``out``.
 
-    Each holds one row per distinct ``line_id``. A rerun into the same folder
-    finds the committed tables and writes nothing, so rows are never doubled;
-    new input goes to a new folder. Returns the two table paths.
+    Each holds one row per distinct ``line_id``. Only lines that the folder lacks
+    are added, so new input joins what is stored, and a rerun or a restart after
+    a half-finished write doubles nothing. Returns the two table paths.
     """
     alerts_path, quarantine_path = f"{out}/alerts", f"{out}/quarantine"
-    write_once(typed_alerts(lines, manifest, year), alerts_path)
-    write_once(quarantined(lines, year), quarantine_path)
+    append_new(typed_alerts(lines, manifest, year), alerts_path, "line_id")
+    append_new(quarantined(lines, year), quarantine_path, "line_id")
     return alerts_path, quarantine_path
 
 
@@ -137,9 +137,8 @@ def run_batch_monitor(
     """
     from floodwatch.sinks import append_to_table, table_exists
 
-    distinct = distinct_lines(lines)
-    parsed = parse_lines(distinct, year)
-    write_once(rejected(parsed).select(*QUARANTINE_COLUMNS), f"{out}/quarantine")
+    parsed = parse_lines(distinct_lines(lines), year)
+    append_new(quarantined(lines, year), f"{out}/quarantine", "line_id")
     reports = to_stored_reports(report_rows(classify(accepted(parsed), settings)))
     target = report_table or f"{out}/reports"
     if table_exists(spark, target):
@@ -162,3 +161,49 @@ def batch_monitor(spark: SparkSession, folder: str, settings: AlarmSettings = DE
         "port",
         F.col("timestamp").alias("report_ts"),
     )
+
+
+def read_log_folder(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Every line of every text file below a folder, with the file's path.
+
+    A line ends at a line feed; one carriage return right before it is dropped.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(log_folder)
+    return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"), F.col("_metadata.file_path").alias("path"))
+
+
+def log_folder_monitor(
+    spark: SparkSession,
+    log_folder: str,
+    out: str | None = None,
+    settings: AlarmSettings = DEFAULT_SETTINGS,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """The whole job on a folder of plain-text alert logs: every window of every key reported.
+
+    Lines have no ids here, so equal lines all count. Lines that cannot be parsed
+    go to ``out/quarantine`` with their file and reason, the reports to ``out/reports``.
+    """
+    out = out or run_folder(spark, "log_folder_monitor")
+    parsed = parse_lines(read_log_folder(spark, log_folder), year)
+    rejected(parsed).select("path", "value", "reason").write.mode("append").parquet(f"{out}/quarantine")
+    reports = report_rows(classify(accepted(parsed), settings))
+    reports.write.mode("append").parquet(f"{out}/reports")
+    return spark.read.schema(reports.schema).parquet(f"{out}/reports")
+
+
+def late_line_corrections(
+    spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Windows that are wrong in a monitor that drops late lines, with what is right.
+
+    A corrected count can also change the label of the key's next window.
+    """
+    alerts = accepted(parse_lines(distinct_lines(read_lines(spark, folder)), year))
+    late = late_lines(alerts, read_manifest(spark, folder), int(settings.window_seconds)).select("line_id")
+    key = ["dimension", "key", "window_start"]
+    named = lambda rows, name: rows.select(*key, F.col("count").alias(f"{name}_count"), F.col("alarm_type").alias(f"{name}_alarm"))
+    reported = named(classify(alerts.join(late, "line_id", "left_anti"), settings), "reported")
+    both = named(classify(alerts, settings), "correct").join(reported, key, "left")
+    changed = ~F.col("reported_count").eqNullSafe(F.col("correct_count")) | ~F.col("reported_alarm").eqNullSafe(F.col("correct_alarm"))
+    return both.where(changed).select(*key, "reported_count", "reported_alarm", "correct_count", "correct_alarm")

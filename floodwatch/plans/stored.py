@@ -15,6 +15,7 @@ from floodwatch.plans.analyses import LONG_FORM, classify
 from floodwatch.settings import DEFAULT_SETTINGS, AlarmSettings
 from floodwatch.sinks import append_to_table
 from floodwatch.sources.tables import read_alerts, read_table
+from floodwatch.workspace import run_folder
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +134,20 @@ def report_table_after_append(
     """Appends the combined report of ``alerts`` to the existing table and reads it back."""
     append_reports(report_rows(classify(alerts, settings)), table)
     return spark.read.parquet(table).select(*STORED_REPORT_COLUMNS)
+
+
+def report_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The report table with one row per stored window, written anew for the dashboards.
+
+    The table has no key, so equal rows are counted: as many stay as the final
+    stored windows account for. Retried inserts and partial writes go.
+    """
+    columns = list(STORED_REPORT_COLUMNS)
+    saved = read_table(spark, folder, "window_reports").select(*columns)
+    due = to_stored_reports(report_rows(compact(read_store(spark, folder)))).select(*columns)
+    tagged = saved.withColumn("saved", F.lit(1)).unionByName(due.withColumn("saved", F.lit(0)))
+    copies = tagged.groupBy(*columns).agg(F.sum("saved").alias("held"), F.sum(1 - F.col("saved")).alias("due"))
+    kept = copies.withColumn("copies", F.least("held", "due")).where("copies > 0")
+    out = f"{run_folder(spark, 'report_table_compaction')}/reports"
+    kept.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*columns).write.parquet(out)
+    return spark.read.schema(saved.schema).parquet(out)

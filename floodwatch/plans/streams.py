@@ -28,7 +28,7 @@ from floodwatch.operators.store import compact
 from floodwatch.plans.analyses import LONG_FORM
 from floodwatch.plans.ingestion import QUARANTINE_COLUMNS, TYPED_ALERT_COLUMNS
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
-from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_to_table, with_retries, write_once
+from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_batch_once, table_exists, with_retries, write_once
 from floodwatch.sources.tables import read_alerts, table_path
 from floodwatch.streaming.monitor import (
     end_of_input_marker,
@@ -160,10 +160,13 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
 # ---------------------------------------------------------------- alert streams
 
 
-def stream_tumbling_counts(spark: SparkSession, folder: str, window_seconds: int = 10) -> DataFrame:
-    """Closed window counts per key, each emitted once, from the alert stream."""
+def stream_tumbling_counts(spark: SparkSession, folder: str, window_seconds: int = 10, out: str | None = None) -> DataFrame:
+    """Closed window counts per key, each emitted once, from the alert stream.
+
+    Run again with the same ``out``, it reads only new alerts and adds their windows.
+    """
     use_rocksdb_state(spark)
-    out = f"{run_folder(spark, 'stream_tumbling_counts')}/counts"
+    out = f"{out or run_folder(spark, 'stream_tumbling_counts')}/counts"
     counts = stream_window_counts(alert_stream(spark, folder), window_seconds)
     return run_into_files(counts, out, "stream_tumbling_counts")
 
@@ -187,10 +190,13 @@ def stream_watermark(spark: SparkSession, folder: str, window_seconds: int = 10)
     )
 
 
-def stream_previous_count(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Closed key windows labelled with the previous count carried in state."""
+def stream_previous_count(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, out: str | None = None) -> DataFrame:
+    """Closed key windows labelled with the previous count carried in state.
+
+    Run again with the same ``out``, it reads only new alerts and continues each key.
+    """
     use_rocksdb_state(spark)
-    out = f"{run_folder(spark, 'stream_previous_count')}/windows"
+    out = f"{out or run_folder(spark, 'stream_previous_count')}/windows"
     labelled = stream_classify(alert_stream(spark, folder), settings).select(*LONG_FORM)
     return run_into_files(labelled, out, "stream_previous_count")
 
@@ -259,7 +265,7 @@ def stream_upsert_window_store(
     labelled = stream_classify(alert_stream(spark, folder), settings).select(*LONG_FORM)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_to_table(batch.withColumn("written_at", F.current_timestamp()), store_table)
+        append_batch_once(batch.withColumn("written_at", F.current_timestamp()), store_table, f"{run}/staged", batch_id)
 
     run_batches(labelled, upsert, f"{run}/checkpoint", "stream_upsert_window_store")
     return compact(spark.read.parquet(store_table)).select(*LONG_FORM)
@@ -273,21 +279,35 @@ def with_manifest_columns(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return lines.join(manifest.select("file_id", "sensor", "path"), "file_id", "left")
 
 
-def alert_log_stream(spark: SparkSession, landing: str, manifest: DataFrame) -> DataFrame:
+def unseen_lines(batch: DataFrame, tables: list[str]) -> DataFrame:
+    """A batch's distinct lines without those that earlier batches stored.
+
+    A line belongs to one log file, so only stored lines of files that are back
+    in this batch are compared.
+    """
+    lines = batch.dropDuplicates(["line_id"])
+    files = batch.select("file_id").distinct()
+    for table in tables:
+        if table_exists(batch.sparkSession, table):
+            stored = batch.sparkSession.read.parquet(table).select("file_id", "line_id")
+            lines = lines.join(stored.join(files, "file_id", "left_semi").select("line_id"), "line_id", "left_anti")
+    return lines
+
+
+def alert_log_stream(spark: SparkSession, landing: str, manifest: DataFrame, out: str | None = None) -> DataFrame:
     """Log lines as files arrive, one row per distinct line, with path and sensor.
 
-    A re-read line repeats within its file, and each file is read once and in one
-    batch, so de-duplicating each batch by ``line_id`` is exact; batches are
-    written idempotently by batch id.
+    Run again with the same ``out``, it reads only files that are new. A line
+    delivered again, in whatever batch, is stored once.
     """
-    run = run_folder(spark, "alert_log_stream")
+    run = out or run_folder(spark, "alert_log_stream")
     table = f"{run}/lines"
     lines = with_manifest_columns(line_stream(spark, landing), manifest).select(
         "line_id", "file_id", "path", "sensor", "line_no", "value"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_idempotently(batch.dropDuplicates(["line_id"]), table, batch_id)
+        write_batch_idempotently(unseen_lines(batch, [table]).select(lines.columns), table, batch_id)
 
     run_batches(lines, write, f"{run}/checkpoint", "alert_log_stream")
     return read_batches(spark, table, lines.schema)
@@ -297,13 +317,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, alerts_table: str, quarantine_
     """Parses a batch of lines into the typed alert and quarantine tables, once per line.
 
     Both tables are written once per batch id (typed alerts partitioned by
-    event date inside it). The file source reads each file in exactly one
-    batch, so a line can only come back when its batch is replayed after a
-    failure or restart, and the replay finds the committed batch and skips it.
-    No check reads earlier batches, so a batch costs the same however much is
-    already stored; readers still prune on ``event_date``.
+    event date inside it), so a replayed batch is skipped. Lines that come back
+    in a later batch are found among the stored lines of their files.
     """
-    parsed = parse_lines(batch.dropDuplicates(["line_id"]), year).persist()
+    parsed = parse_lines(unseen_lines(batch, [alerts_table, quarantine_table]), year).persist()
     try:
         # The UTC calendar date of the event, whatever the session zone.
         utc_day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int")
@@ -327,43 +344,44 @@ def stream_ingest_alerts(
         ingest_batch(batch, batch_id, alerts_table, quarantine_table, year)
 
     run_batches(lines, write, f"{run}/checkpoint", "stream_ingest_alerts")
-    return spark.read.parquet(alerts_table).select(*TYPED_ALERT_COLUMNS)
+    typed = parse_lines(spark.createDataFrame([], lines.schema), year).select(*TYPED_ALERT_COLUMNS).schema
+    return read_batches(spark, alerts_table, typed) if table_exists(spark, alerts_table) else spark.createDataFrame([], typed)
 
 
 def stream_late_drop(
-    spark: SparkSession, landing: str, year: int = DEFAULT_YEAR, window_seconds: int = 10
+    spark: SparkSession, landing: str, year: int = DEFAULT_YEAR, window_seconds: int = 10, out: str | None = None
 ) -> DataFrame:
-    """Window counts with one file per micro-batch, and how many alerts came too late.
+    """Per file read: its alerts, how many came after their window had closed, and windows still open.
 
-    Alerts whose window was already emitted are dropped by the watermark; the
-    per-batch numbers come from the query's progress reports.
+    Files arrive one per micro-batch. As in the window counts, a batch emits the
+    windows that ended before the latest event of the batches before it, and later
+    alerts for them are dropped; each is counted once. Every batch's figures are
+    stored, so none is lost on long runs or restarts.
     """
-    use_rocksdb_state(spark)
-    run = run_folder(spark, "stream_late_drop")
-    alerts = accepted(parse_lines(line_stream(spark, landing, max_files_per_trigger=1), year))
-    counts = stream_window_counts(alerts, window_seconds)
-    query = (
-        counts.writeStream.format("parquet")
-        .queryName("stream_late_drop")
-        .option("path", f"{run}/counts")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    rows = []
-    for p in query.recentProgress:
-        ops = p.get("stateOperators") or [{}]
-        rows.append(
-            (
-                int(p["batchId"]),
-                int(p.get("numInputRows", 0)),
-                int(sum(o.get("numRowsDroppedByWatermark", 0) for o in ops)),
-                int(sum(o.get("numRowsTotal", 0) for o in ops)),
-            )
-        )
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long, open_windows long")
+    run = out or run_folder(spark, "stream_late_drop")
+    table, span = f"{run}/figures", int(window_seconds) * 1_000_000
+    alerts = accepted(parse_lines(line_stream(spark, landing, max_files_per_trigger=1), year)).select("line_id", F.unix_micros("ts").alias("us"))
+    schema = "input_alerts long, dropped_alerts long, open_windows long, emitted_us long, latest_us long, open_ends array<long>"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if table_exists(spark, table):
+            before = spark.read.parquet(table).where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        closed, emitted = (before["emitted_us"], before["latest_us"]) if before else (-(2**62), -(2**62))
+        end = F.floor(F.col("us") / span) * span + span
+        found = batch.dropDuplicates(["line_id"]).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(end <= closed, 1)).alias("late"),
+            F.max("us").alias("latest"),
+            F.collect_set(F.when(end > closed, end)).alias("ends"),
+        ).first()
+        latest = emitted if found["latest"] is None else max(emitted, found["latest"])
+        still_open = sorted({e for e in [*(before["open_ends"] if before else []), *found["ends"]] if e > emitted})
+        row = (found["n"], found["late"], len(still_open), emitted, latest, still_open)
+        write_batch_idempotently(spark.createDataFrame([row], schema), table, batch_id)
+
+    run_batches(alerts, count, f"{run}/checkpoint", "stream_late_drop")
+    return spark.read.parquet(table).select(F.col("batch_id").cast("long").alias("batch_id"), "input_alerts", "dropped_alerts", "open_windows")
 
 
 def monitor_reports(
@@ -421,7 +439,7 @@ def start_monitor(
     settings: AlarmSettings = DEFAULT_SETTINGS,
     year: int = DEFAULT_YEAR,
     available_now: bool = True,
-    console_rows: int | None = 20,
+    console_rows: int | None = None,
     jdbc: dict | None = None,
     resume_from: DataFrame | None = None,
 ):
@@ -430,7 +448,7 @@ def start_monitor(
     Two queries share the landed files. One writes rejected lines with their
     reason to ``out/quarantine``. The other turns accepted lines into window
     reports; each micro-batch prints its ``Report(...)`` lines (the first
-    ``console_rows`` on the driver, or with ``None`` every line from the
+    ``console_rows`` on the driver, or by default every line from the
     executors that hold them), keeps them all in
     ``out/lines`` and appends the reports to ``report_table`` (or, with ``jdbc``
     options ``url``, ``table`` and ``properties``, to a JDBC table in insert
@@ -458,7 +476,7 @@ def start_monitor(
             if jdbc:
                 append_to_jdbc(stored, jdbc["url"], jdbc["table"], jdbc.get("properties"), JDBC_BATCH_ROWS)
             else:
-                append_to_table(stored, report_table)
+                append_batch_once(stored, report_table, f"{out}/staged", batch_id)
         finally:
             batch.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,10 @@ def append_to_jdbc(
     spark = df.sparkSession
     props = dict(properties or {})
     target = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) existing_table", properties=props)
-    rows = df.select(*[F.col(c).alias(c) for c in df.columns if c.lower() in {f.name.lower() for f in target.schema}])
-    rows.write.mode("append").option("batchsize", str(batch_rows)).jdbc(url, table, properties=props)
+    known = {f.name.lower(): f.name for f in target.schema}
+    if lost := [c for c in df.columns if c.lower() not in known]:
+        raise ValueError(f"table {table} lacks the rows' columns {lost}")
+    df.toDF(*[known[c.lower()] for c in df.columns]).write.mode("append").option("batchsize", str(batch_rows)).jdbc(url, table, properties=props)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -63,11 +66,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").text(path)
 
 
-def print_lines(lines: DataFrame, rows: int = 20) -> None:
-    """Prints lines to the console without truncating them."""
-    lines.show(rows, truncate=False)
-
-
 def with_retries(write: Callable[[DataFrame, int], None], max_retries: int = MAX_RETRIES, backoff_s: float = 0.2):
     """Wraps a micro-batch writer so a failed write is retried up to ``max_retries`` times.
 
@@ -91,31 +89,58 @@ def with_retries(write: Callable[[DataFrame, int], None], max_retries: int = MAX
     return run
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path on it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
-    """Writes ``df`` to ``path`` unless a committed write is already there.
+    """Writes ``df`` as the folder ``path``, whole or not at all, unless it exists.
 
-    A retried or replayed writer finds the earlier commit and skips, so output
-    is written exactly once without deleting anything; leftovers of an attempt
-    that never committed are invisible to readers. ``partition_by`` lays the
-    rows out in column-value folders under ``path``. Returns whether it wrote.
+    The rows go to an attempt folder of their own, which is renamed to ``path``
+    when it is complete. A replayed writer finds the folder and skips; what a
+    failed attempt left stays invisible to readers. Returns whether it wrote.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    fs, target = file_system(df.sparkSession, path)
+    if fs.exists(target):
         return False
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempts/{uuid.uuid4().hex}"
+    df.write.format(fmt).partitionBy(*partition_by or []).save(attempt)
+    if not fs.rename(file_system(df.sparkSession, attempt)[1], target):
+        raise OSError(f"could not move {attempt} to {path}")
     return True
 
 
+def append_batch_once(df: DataFrame, table: str, staging: str, batch_id: int) -> None:
+    """Appends a micro-batch to an existing Parquet table exactly once.
+
+    The batch is staged under its id, then its files are moved into the table one
+    by one. A replay finds the staged batch, moves only what is left of it, and
+    never computes or adds its rows again. ``staging`` and ``table`` must be on
+    one file system.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        raise FileNotFoundError(f"no table at {table}")
+    write_once(conform_to(df, spark.read.parquet(table).schema), f"{staging}/batch_id={batch_id}")
+    fs, staged = file_system(spark, f"{staging}/batch_id={batch_id}")
+    for status in fs.listStatus(staged):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not fs.rename(status.getPath(), file_system(spark, f"{table}/{name}")[1]):
+            raise OSError(f"could not move {name} into {table}")
+
+
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Appends the rows whose ``key`` the table at ``path`` lacks; makes the table if there is none.
+
+    A rerun adds nothing, and what an interrupted run had stored is not repeated.
+    """
+    if table_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(key), key, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema

@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
         local = tempfile.mkdtemp(prefix="floodwatch-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (clusters must set shared storage)", local)
         sc.setCheckpointDir(local)
