@@ -10,6 +10,7 @@ not need (threshold alarms never compute previous counts, for instance).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +124,18 @@ def multi_window_report(
     window_lengths: Sequence[int] = (10, 60, 300),
     settings: AlarmSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The labelled long form at several window lengths, from one scan and one shuffle.
+    """The labelled long form at several window lengths, from one scan of the alerts.
 
-    Each alert is tagged with every window length before counting, and state is
-    keyed by length, so the lengths never share a previous count.
+    Alerts are counted once, in windows of the lengths' greatest common divisor,
+    and those counts are added up. State is keyed by length, so the lengths never
+    share a previous count.
     """
     lengths = F.array(*[F.lit(int(w)) for w in window_lengths])
-    alerts = read_alerts(spark, folder).withColumn("w_seconds", F.explode(lengths))
-    counts = window_counts(alerts, F.col("w_seconds"), by=["w_seconds"])
+    fine = window_counts(read_alerts(spark, folder), gcd(*map(int, window_lengths))).withColumn("w_seconds", F.explode(lengths))
+    start = window_start_micros("window_start", F.col("w_seconds")).alias("start")
+    counts = fine.groupBy("w_seconds", "dimension", "key", start).agg(F.sum("count").alias("count"))
+    ends = F.timestamp_micros(F.col("start") + F.col("w_seconds") * 1_000_000)
+    counts = counts.withColumns({"window_start": F.timestamp_micros("start"), "window_end": ends}).drop("start")
     labelled = label_windows(with_previous_count(counts, by=["w_seconds"]), settings)
     return labelled.select(F.col("w_seconds").cast("int"), *LONG_FORM)
 

@@ -89,9 +89,9 @@ def late_alert_audit(
     spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, window_seconds: int = 10
 ) -> DataFrame:
     """Accepted lines arriving after later-dated lines had closed their window."""
-    lines = read_lines(spark, folder)
-    alerts = accepted(parse_lines(distinct_lines(lines), year))
-    return late_lines(alerts, read_manifest(spark, folder), window_seconds)
+    alerts = accepted(parse_lines(read_lines(spark, folder), year))
+    # A copy of a line changes no running maximum, so only the late lines are made distinct.
+    return distinct_lines(late_lines(alerts, read_manifest(spark, folder), window_seconds))
 
 
 def ingest_alert_logs_to(

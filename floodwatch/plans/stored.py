@@ -37,9 +37,11 @@ def report_rows_from_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_window_store(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The store after merging freshly computed windows, one row per window."""
+    """The store after merging freshly computed windows, one row per window, saved as a new version."""
     fresh = classify(read_alerts(spark, folder), settings)
-    return merge_windows(read_store(spark, folder), fresh).select(*LONG_FORM)
+    merged = merge_windows(read_store(spark, folder), fresh)
+    out = write_merged_store(merged, f"{run_folder(spark, 'upsert_window_store')}/window_store")
+    return spark.read.schema(merged.schema).parquet(out).select(*LONG_FORM)
 
 
 def write_merged_store(merged: DataFrame, out: str) -> str:

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from floodwatch.operators.ingest import accepted, distinct_lines, parse_lines
 from floodwatch.plans import analyses, ingestion, stored
+from floodwatch.settings import DEFAULT_SETTINGS
 from tests.conftest import data_dir
 
 
@@ -23,6 +25,12 @@ def test_combined_report_scans_alerts_once(spark):
     assert "partial_count" in plan
 
 
+def windows_of_log_lines(spark, folder):
+    """What the batch monitor computes before it writes."""
+    parsed = parse_lines(distinct_lines(ingestion.read_lines(spark, folder)), 2022)
+    return analyses.classify(accepted(parsed), DEFAULT_SETTINGS)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -30,9 +38,9 @@ def test_combined_report_scans_alerts_once(spark):
         analyses.multi_window_report,
         analyses.alarm_episode_report,
         analyses.top_sources_per_window,
-        ingestion.batch_monitor,
+        windows_of_log_lines,
         ingestion.late_alert_audit,
-        stored.upsert_window_store,
+        stored.resume_monitor,
     ],
 )
 def test_batch_jobs_run_no_python(spark, job):
