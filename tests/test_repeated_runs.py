@@ -5,11 +5,14 @@ All log lines here are made up for the tests.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from floodwatch import sinks
 from floodwatch.plans import ingestion, streams
+from floodwatch.workspace import checkpoint_root
 
 LINES = "line_id long, file_id long, line_no int, value string"
 GOOD = "09/12-10:00:0{} ,probe,TCP,10.0.0.1,1,10.0.0.2,80"
@@ -113,3 +116,9 @@ def test_text_logs_give_the_reports_of_the_same_lines(spark, manifest, tmp_path)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < want.count()
     rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("value", F.element_at(F.split("path", "/"), -1)).collect()
     assert [tuple(r) for r in rejects] == [("cut off", "a.csv")]
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=dict)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context))
