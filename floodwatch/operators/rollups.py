@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodwatch.functions.time import close_time, window_micros, window_start_micros
+from floodwatch.operators.alarms import label_windows
 from floodwatch.operators.counts import stack_dimensions
-from floodwatch.settings import ALARM_COUNT, ALARM_GROWTH, ALARM_TYPES, DEFAULT_DIMENSIONS, NORMAL_STATE, Dimension
+from floodwatch.settings import (
+    ALARM_COUNT,
+    ALARM_GROWTH,
+    ALARM_TYPES,
+    DEFAULT_DIMENSIONS,
+    DEFAULT_SETTINGS,
+    NORMAL_STATE,
+    AlarmSettings,
+    Dimension,
+)
 
 
 def label_grid(spark_df: DataFrame, columns: dict[str, Sequence]) -> DataFrame:
@@ -228,13 +238,44 @@ def settings_sweep(
 def busiest_key_share(counts: DataFrame, key: str) -> DataFrame:
     """Per window: all alerts, the busiest key (ties by code point), its count and share.
 
-    The busiest key comes from the per-task partial top-1 and the total from a
-    map-side combined sum, so a window is never gathered whole; the two one-row-
-    per-window results are then joined on the window.
+    One aggregate gives both: the least ``(-count, key)`` is the busiest key, and
+    it combines before the shuffle like the total does.
     """
-    totals = counts.groupBy("window_start").agg(F.sum("count").cast("long").alias("alerts"))
-    top = top_keys_per_window(counts, key, 1).select(
-        "window_start", F.col(key).alias(f"top_{key}"), F.col("count").alias("top_count")
+    busiest = F.min(F.struct((-F.col("count")).alias("n"), F.col(key).alias("key"))).alias("top")
+    windows = counts.groupBy("window_start").agg(F.sum("count").cast("long").alias("alerts"), busiest)
+    named = windows.select("window_start", "alerts", F.col("top.key").alias(f"top_{key}"), (-F.col("top.n")).alias("top_count"))
+    return named.withColumn("share", F.col("top_count") / F.col("alerts"))
+
+
+def detection_delays(
+    alerts: DataFrame,
+    parts: Sequence[str],
+    settings: AlarmSettings = DEFAULT_SETTINGS,
+    dimensions: Sequence[Dimension] = DEFAULT_DIMENSIONS,
+) -> DataFrame:
+    """Whether, and how soon, the monitor alarms on each part of known traffic.
+
+    ``parts`` names the columns that tell the parts apart, such as the phases of an
+    attack exercise. All alerts share one monitor: a window is labelled by its whole
+    count, and counts for every part with an alert in it. Per part, dimension and
+    key: ``phase_start`` (first alert), ``windows`` it touches, how many are
+    ``alarmed`` and how many of these are ``count_alarms``, and ``delay_us`` from the
+    first alert to the end of the first alarmed window, null if there is none.
+    """
+    group, window_us = [*parts, "dimension", "key"], window_micros(settings.window_seconds)
+    stacked = stack_dimensions(alerts.where(F.col("ts").isNotNull()), dimensions, keep=(*parts, "ts"))
+    start = window_start_micros("ts", settings.window_seconds).alias("start")
+    own = stacked.groupBy(*group, start).agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"))
+    # Rows of one window are peers in this order, so both frames see whole windows.
+    key_windows = Window.partitionBy("dimension", "key").orderBy("start")
+    pooled = own.withColumn("count", F.sum("n").over(key_windows.rangeBetween(0, 0)))
+    before = F.last("count").over(key_windows.rangeBetween(Window.unboundedPreceding, -1))
+    labelled = label_windows(pooled.withColumn("prev_count", F.coalesce(before, F.lit(0))), settings)
+    alarmed = F.col("alarm_type") != NORMAL_STATE
+    return labelled.groupBy(*group).agg(
+        F.min("first_ts").alias("phase_start"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(alarmed).alias("alarmed"),
+        F.count_if(F.col("alarm_type") == ALARM_COUNT).alias("count_alarms"),
+        (F.min(F.when(alarmed, F.col("start") + window_us)) - F.unix_micros(F.min("first_ts"))).alias("delay_us"),
     )
-    joined = totals.join(top, "window_start", "inner")
-    return joined.withColumn("share", F.col("top_count") / F.col("alerts"))
