@@ -11,6 +11,7 @@ size. Ranking the pieces and looking up their places is distributed.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -39,6 +40,15 @@ def word_encoder(tokenizer_json: str):
 
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
     tokenizer.encode_special_tokens = True
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's own core is all it may use
+
+    def encoded(words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text that holds them all."""
+        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        starts = np.fromiter((start for start, _ in found.offsets), "int64", len(found.offsets))
+        ids, cuts = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(starts, ends)).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
     def encode(text: bytes) -> bytes:
         words = text.split()
@@ -46,9 +56,9 @@ def word_encoder(tokenizer_json: str):
             if len(known) > REMEMBERED:
                 known.clear()
                 missing = list(set(words))
-            for at in range(0, len(missing), 10_000):
-                some = missing[at : at + 10_000]
-                known.update(zip(some, (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)), strict=True))
+            for at in range(0, len(missing), 1000):
+                some = missing[at : at + 1000]
+                known.update(zip(some, encoded([w.decode() for w in some]), strict=True))
         return b"".join([known[w] for w in words])
 
     return encode
