@@ -12,10 +12,13 @@ size. Ranking the pieces and looking up their places is distributed.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -26,20 +29,24 @@ from pyspark.sql import functions as F
 from floodwatch.llm.tables import slices, stored, texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, rank long"
-# Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+# Distinct words whose ids a worker process remembers.
+REMEMBERED = 1_000_000
+PUNCTUATION = string.punctuation.encode()
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str):
     """A function from a UTF-8 text to its token ids as little-endian 32-bit bytes.
 
-    The tokeniser drops white space and never joins across it, so each distinct
-    word is encoded once per task.
+    The tokeniser drops white space and never joins across it, nor across the start
+    of closing punctuation, so each distinct word is encoded once. A worker
+    process keeps what it has learned for its next task.
     """
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
     tokenizer.encode_special_tokens = True
+    merge = tokenizer.model.tokenize
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's own core is all it may use
 
     def encoded(words: list[str]) -> list[bytes]:
@@ -50,20 +57,43 @@ def word_encoder(tokenizer_json: str):
         ids, cuts = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(starts, ends)).tolist()
         return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
+    def learn(words: set[bytes]) -> None:
+        stems = {word: stem(word) for word in words}
+        parts = {*stems.values(), *(word[len(start) :] for word, start in stems.items())}
+        others = []
+        for part in parts - {b""}:
+            if part in known:
+                continue
+            if part.isalpha():  # ASCII letters only: a single pre-token that only needs lower case
+                known[part] = b"".join([token.id.to_bytes(4, "little") for token in merge(part.lower().decode())])
+            else:
+                others.append(part)
+        for some in batched(others, 1000):
+            known.update(zip(some, encoded([part.decode() for part in some]), strict=True))
+        for word, start in stems.items():
+            if start != word:
+                known[word] = known[start] + known[word[len(start) :]]
+
     def encode(text: bytes) -> bytes:
         words = text.split()
-        if missing := [w for w in set(words) if w not in known]:
+        ids = list(map(known.get, words))
+        if None in ids:
             if len(known) > REMEMBERED:
-                known.clear()
-                missing = list(set(words))
-            for at in range(0, len(missing), 1000):
-                some = missing[at : at + 1000]
-                known.update(zip(some, encoded([w.decode() for w in some]), strict=True))
-        return b"".join([known[w] for w in words])
+                for word in list(known)[REMEMBERED // 2 :]:  # common words come first
+                    del known[word]
+            learn({word for word in words if word not in known})
+            ids = map(known.get, words)
+        return b"".join(ids)
 
     return encode
 
 
+def stem(word: bytes) -> bytes:
+    """The word without its closing ASCII punctuation, if a letter or digit comes before that."""
+    start = word.rstrip(PUNCTUATION)
+    return start if start and start[-4:].decode(errors="ignore")[-1:].lower().isalnum() else word
+
+
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and a closing ``end_id``, cut into pieces of at most ``capacity``.
 
