@@ -90,3 +90,16 @@ def test_packed_documents_hold_every_token_once(spark):
         assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 256
     assert len(sequences) == -(-sum(map(len, pieces.values())) // 256)
     assert packing.packed_documents(documents(spark).limit(0), vocabulary).count() == 0
+
+
+def test_word_encoder_agrees_with_the_tokeniser_on_whole_texts():
+    from tokenizers import Tokenizer
+
+    vocabulary = tokenizer_file("word_bpe_49k.json").decode()
+    whole, encode = Tokenizer.from_str(vocabulary), packing.word_encoder(vocabulary)
+    whole.encode_special_tokens = True
+    # Made-up texts: closing punctuation, contractions, marks that lower case splits off, special tokens as text.
+    odd = ["a…. b", "x's. y'", "Don't.'s IT'S", "H̱. ẖ!", "á. é, É", "İ. İ!", "½. ²! x²?", "...", "", " . x .", "<|endoftext|>.", "a_b_. _", "ⅷ!"]
+    for text in odd + odd:
+        ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
+        assert encode(text.encode()) == ids.tobytes(), text
