@@ -3,8 +3,9 @@
 Addresses, card and phone numbers follow fixed patterns. Beyond them, words near a
 protected value can reveal it. How strongly is estimated over the whole corpus:
 the information a word gives about the value, ``log2 P(value | word) / P(value)``,
-as a share of all there is to know, ``-log2 P(value)``. Words over the disclosure
-threshold are generalised together with the value.
+as a share of all there is to know, ``-log2 P(value)``. ``P(value | word)`` is taken at
+its lower confidence bound, so the fewer documents hold a word, the less it tells.
+Words over the disclosure threshold are generalised together with the value.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodwatch.llm.tables import slices, stored, texts
@@ -83,11 +84,21 @@ def hashed(values: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(values, dtype=object), categorize=False).view("int64")
 
 
-def revealing_words(documents: DataFrame, threshold: float = 0.9, support: int = 3, words: int = 4) -> DataFrame:
+def distinct_words(text: str) -> set[str]:
+    return {word.lower() for word in set(WORD.findall(text))}
+
+
+def least_share(hits: Column, n: Column, errors: float) -> Column:
+    """Lower end of the Wilson interval for a share, ``errors`` standard errors wide on each side."""
+    square = errors * errors
+    return (hits + square / 2 - errors * F.sqrt(hits * (n - hits) / n + square / 4)) / (n + square)
+
+
+def revealing_words(documents: DataFrame, threshold: float = 0.9, errors: float = 1.0, words: int = 4) -> DataFrame:
     """Where words near protected values reveal them: ``doc_id`` and ``terms``, an array of spans.
 
-    A word must stand near the same value in ``support`` documents or more, so
-    that single coincidences say nothing. Counts cover all documents.
+    ``P(value | word)`` is the share of the documents with the word that have it near
+    the value, less ``errors`` standard errors. Counts cover all documents.
     """
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +113,7 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, support: int =
         counts: Counter[str] = Counter()
         for batch in slices(batches):
             for text in batch["text"]:
-                counts.update(WORD.findall(text.lower()))
+                counts.update(distinct_words(text))
             if len(counts) > 300_000:
                 yield pd.DataFrame({"word": hashed(list(counts)), "n": list(counts.values())})
                 counts.clear()
@@ -111,13 +122,14 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, support: int =
     corpus = texts(documents, as_bytes=False)
     found = stored(corpus.mapInPandas(near, "doc_id long, value long, word long, start int, end int"), "pii-near")
     values = found.groupBy("value").agg(F.count_distinct("doc_id").alias("value_documents"))
-    pairs = found.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("together")).where(F.col("together") >= support)
+    pairs = found.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("together"))
     pairs = stored(pairs.join(values, "value"), "pii-pairs")
     counts = corpus.mapInPandas(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total = documents.count()
     counted = pairs.join(counts, "word")
     p_value = F.col("value_documents") / F.lit(max(2, total + 1))
-    disclosed = F.log2(F.least(F.lit(1.0), F.col("together") / F.col("n")) / p_value) / -F.log2(p_value)
+    p_given_word = least_share(F.col("together"), F.greatest("n", "together"), errors)
+    disclosed = F.log2(p_given_word / p_value) / -F.log2(p_value)
     revealing = stored(counted.where(disclosed >= threshold).select("value", "word"), "pii-revealing")
     spans = found.join(revealing, ["value", "word"]).groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("terms"))
     return stored(spans, "pii-terms")
@@ -126,7 +138,7 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, support: int =
 FOUND = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, text string"
 
 
-def personal_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def personal_data(documents: DataFrame, threshold: float = 0.9, errors: float = 1.0) -> DataFrame:
     """All spans of personal data in every whole text, and the text with them generalised.
 
     Null and empty texts hold none. Spans are written ``kind:start:end`` in
@@ -145,7 +157,7 @@ def personal_data(documents: DataFrame, threshold: float = 0.9, support: int = 3
                 rows.append((doc_id, *(counts[k] for k in range(4)), hashlib.sha256(written(base).encode()).hexdigest(), written(spans), generalised(text, spans)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
 
-    terms = revealing_words(documents, threshold, support)
+    terms = revealing_words(documents, threshold, errors)
     return texts(documents, as_bytes=False).join(terms, "doc_id", "left").mapInPandas(describe, FOUND)
 
 
@@ -162,11 +174,11 @@ def generalised(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:] if parts else text
 
 
-def sanitised(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def sanitised(documents: DataFrame, threshold: float = 0.9, errors: float = 1.0) -> DataFrame:
     """The documents with personal data generalised in ``text``; null texts and other columns stay as they are.
 
     Only texts with something to hide are joined back, by ``doc_id``.
     """
-    found = personal_data(documents, threshold, support).where("spans != ''").select(F.col("doc_id").alias("found_id"), F.col("text").alias("found_text"))
+    found = personal_data(documents, threshold, errors).where("spans != ''").select(F.col("doc_id").alias("found_id"), F.col("text").alias("found_text"))
     joined = documents.join(stored(found, "pii-texts"), F.col("doc_id") == F.col("found_id"), "left")
     return joined.withColumn("text", F.coalesce("found_text", "text")).select(documents.columns)

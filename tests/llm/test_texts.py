@@ -50,6 +50,14 @@ def test_words_that_reveal_a_person_are_generalised(spark):
     assert found[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_few_documents_are_enough_for_a_word_that_stands_nowhere_else(spark):
+    # Invented people and addresses; "common" stands near one of them, but mostly elsewhere.
+    told = ["zebulon zeb@site.test common", "again zebulon zeb@site.test", "quillon qui@site.test common"]
+    found = by_id(pii.personal_data(documents(spark, told + [f"common {i}" for i in range(3000)])))
+    assert [found[i].text for i in range(3)] == ["<term> <email> common", "<term> <term> <email>", "<term> <email> common"]
+    assert sum("term:" in r.spans for r in found.values()) == 3
+
+
 def test_sanitised_documents_keep_their_columns(spark):
     docs = documents(spark, ["write to me@site.test", None, "plain"])  # an invented address
     found = pii.sanitised(docs)
