@@ -5,7 +5,8 @@ protected value can reveal it. How strongly is estimated over the whole corpus:
 the information a word gives about the value, ``log2 P(value | word) / P(value)``,
 as a share of all there is to know, ``-log2 P(value)``. ``P(value | word)`` is taken at
 its lower confidence bound, so the fewer documents hold a word, the less it tells.
-Words over the disclosure threshold are generalised together with the value.
+Words over the disclosure threshold are generalised wherever they stand, also far
+from the value and in documents without it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
+FILTER_BITS, PAGE_BITS = 2**26, 2**15  # 8 MB in all; a page is what Spark's bitmap functions fill
 NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -69,15 +71,24 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def words_near(text: str, spans: list[Span], words: int) -> Iterator[tuple[str, str, int, int]]:
-    """The nearest ``words`` words on each side of each span: value, word, start, end."""
+def words_near(text: str, spans: list[Span], words: int) -> Iterator[tuple[str, str]]:
+    """The nearest ``words`` words on each side of each span: value and word."""
     reach = 40 * words
     for start, _, end in spans:
         left = list(WORD.finditer(text, max(0, start - reach), start))[-words:]
         right = list(WORD.finditer(text, end, end + reach))[:words]
         for m in left + right:
             if not any(s < m.end() and m.start() < e for s, _, e in spans):
-                yield text[start:end], m[0].lower(), m.start(), m.end()
+                yield text[start:end], m[0].lower()
+
+
+def gaps(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text between its base spans."""
+    done = 0
+    for start, _, end in [*base_spans(text), (len(text), 0, len(text))]:
+        if start > done:
+            yield done, start
+        done = max(done, end)
 
 
 def hashed(values: list[str]) -> np.ndarray:
@@ -85,7 +96,8 @@ def hashed(values: list[str]) -> np.ndarray:
 
 
 def distinct_words(text: str) -> set[str]:
-    return {word.lower() for word in set(WORD.findall(text))}
+    """The words of a text outside its base spans."""
+    return {word.lower() for word in set().union(*(WORD.findall(text, *gap) for gap in gaps(text)))}
 
 
 def least_share(hits: Column, n: Column, errors: float) -> Column:
@@ -94,8 +106,46 @@ def least_share(hits: Column, n: Column, errors: float) -> Column:
     return (hits + square / 2 - errors * F.sqrt(hits * (n - hits) / n + square / 4)) / (n + square)
 
 
+def word_filter(words: DataFrame) -> np.ndarray:
+    """A bit for each :data:`FILTER_BITS`-th part of the hashes, set where ``word`` has one; its size is fixed."""
+    place = F.pmod("word", F.lit(FILTER_BITS)) + 1
+    pages = words.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // PAGE_BITS, PAGE_BITS // 8), "uint8")
+    for page in pages.toLocalIterator():
+        bits[page.page - 1] = np.frombuffer(page.bits, "uint8")
+    return bits.reshape(-1)
+
+
+def maybe_in(bits: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which hashes may be among the filter's words; never false for one that is."""
+    place = words % FILTER_BITS
+    return (bits[place >> 3] >> (place & 7).astype("uint8") & 1).astype(bool)
+
+
+def occurrences(corpus: DataFrame, words: DataFrame) -> DataFrame:
+    """Every place in the corpus of the hashed ``word`` s, outside base spans: ``doc_id, start, end``.
+
+    A filter leaves few other words to be joined.
+    """
+    bits = word_filter(words)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            own = [distinct_words(text) for text in batch["text"]]
+            every = list(set().union(*own))
+            hashes = hashed(every)
+            known = {every[i]: hashes[i] for i in np.flatnonzero(maybe_in(bits, hashes))}
+            rows = []
+            for doc_id, text, some in zip(batch["doc_id"], batch["text"], own, strict=True):
+                if not some.isdisjoint(known):
+                    rows += [(doc_id, known[w], m.start(), m.end()) for gap in gaps(text) for m in WORD.finditer(text, *gap) if (w := m[0].lower()) in known]
+            yield pd.DataFrame(rows, columns=["doc_id", "word", "start", "end"])
+
+    return corpus.mapInPandas(places, "doc_id long, word long, start int, end int").join(words, "word").drop("word")
+
+
 def revealing_words(documents: DataFrame, threshold: float = 0.9, errors: float = 1.0, words: int = 4) -> DataFrame:
-    """Where words near protected values reveal them: ``doc_id`` and ``terms``, an array of spans.
+    """Where words that reveal protected values stand: ``doc_id`` and ``terms``, an array of spans.
 
     ``P(value | word)`` is the share of the documents with the word that have it near
     the value, less ``errors`` standard errors. Counts cover all documents.
@@ -106,7 +156,7 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, errors: float
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 rows += [(doc_id, *row) for row in words_near(text, base_spans(text), words)]
-            frame = pd.DataFrame(rows, columns=["doc_id", "value", "word", "start", "end"])
+            frame = pd.DataFrame(rows, columns=["doc_id", "value", "word"])
             yield frame.assign(value=hashed(list(frame["value"])), word=hashed(list(frame["word"])))
 
     def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +170,7 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, errors: float
         yield pd.DataFrame({"word": hashed(list(counts)), "n": list(counts.values())})
 
     corpus = texts(documents, as_bytes=False)
-    found = stored(corpus.mapInPandas(near, "doc_id long, value long, word long, start int, end int"), "pii-near")
+    found = stored(corpus.mapInPandas(near, "doc_id long, value long, word long"), "pii-near")
     values = found.groupBy("value").agg(F.count_distinct("doc_id").alias("value_documents"))
     pairs = found.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("together"))
     pairs = stored(pairs.join(values, "value"), "pii-pairs")
@@ -130,8 +180,8 @@ def revealing_words(documents: DataFrame, threshold: float = 0.9, errors: float
     p_value = F.col("value_documents") / F.lit(max(2, total + 1))
     p_given_word = least_share(F.col("together"), F.greatest("n", "together"), errors)
     disclosed = F.log2(p_given_word / p_value) / -F.log2(p_value)
-    revealing = stored(counted.where(disclosed >= threshold).select("value", "word"), "pii-revealing")
-    spans = found.join(revealing, ["value", "word"]).groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("terms"))
+    revealing = stored(counted.where(disclosed >= threshold).select("word").distinct(), "pii-revealing")
+    spans = occurrences(corpus, revealing).groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("terms"))
     return stored(spans, "pii-terms")
 
 

@@ -58,6 +58,16 @@ def test_few_documents_are_enough_for_a_word_that_stands_nowhere_else(spark):
     assert sum("term:" in r.spans for r in found.values()) == 3
 
 
+def test_revealing_words_are_generalised_wherever_they_stand(spark):
+    # An invented person and address.
+    far = " ".join(["plain"] * 9)
+    told = [f"Zebulon {far} zebulon zeb@site.test"] * 4 + [f"{far} ZEBULON, {far}", "zebulon@site.test"]
+    found = by_id(pii.personal_data(documents(spark, told + ["plain"] * 3000)))
+    assert [found[i].text for i in range(4)] == [f"<term> {far} <term> <email>"] * 4
+    assert found[4].text == f"{far} <term>, {far}" and found[4].spans == "term:54:61"
+    assert found[5].text == "<email>" and found[5].spans == "email:0:17"
+
+
 def test_sanitised_documents_keep_their_columns(spark):
     docs = documents(spark, ["write to me@site.test", None, "plain"])  # an invented address
     found = pii.sanitised(docs)
