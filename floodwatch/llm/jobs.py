@@ -6,9 +6,25 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-
-from floodwatch.llm import boilerplate, byte_bpe, embeddings, exact_dedup, minhash, packing, pii, quality, substring_dedup, suffix_dedup
+from pyspark.sql import functions as F
+
+from floodwatch.llm import (
+    boilerplate,
+    byte_bpe,
+    embeddings,
+    exact_dedup,
+    fill_in_middle,
+    minhash,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    top_k,
+    vector_codes,
+)
 from floodwatch.llm.tables import read_table
+from floodwatch.llm.vectors import whole_vectors
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
@@ -64,3 +80,21 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that at least five sources share."""
     return boilerplate.without_boilerplate(read_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for infilling: cuts, form, and digests of the new and of the rebuilt text."""
+    shaped = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    again = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return shaped.withColumns({"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(again, 256)}).drop("text")
+
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, among all embeddings, of every one whose id is divisible by 100."""
+    vectors = whole_vectors(read_table(spark, folder, "embeddings"), 1024)
+    return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook indices, with the error this leaves."""
+    return vector_codes.compressed_vectors(read_table(spark, folder, "embeddings"))
