@@ -97,6 +97,12 @@ def fill_in_middle(documents: DataFrame, unit: str | None = None, plain_percent:
 
 def restored(text: Column, form: Column) -> Column:
     """The original text, rebuilt from a rearranged one and its form."""
-    part = F.split(text, f"{PREFIX}|{SUFFIX}|{MIDDLE}")
-    first, second, third = (F.get(part, F.lit(k)) for k in (1, 2, 3))
-    return F.when(form == "psm", F.concat(first, third, second)).when(form == "spm", F.concat(second, third, first)).otherwise(text)
+    rest, middle = F.substring_index(text, MIDDLE, 1), F.substring_index(text, MIDDLE, -1)
+
+    def around(marker: str) -> tuple[Column, Column]:
+        """What stands before and after the second marker, without the first one."""
+        before = F.substring_index(rest, marker, 1)
+        return F.substring(before, len(marker) + 1, 2**31 - 1), F.substring_index(rest, marker, -1)
+
+    (prefix, suffix), (moved, start) = around(SUFFIX), around(PREFIX)
+    return F.when(form == "psm", F.concat(prefix, middle, suffix)).when(form == "spm", F.concat(start, middle, moved)).otherwise(text)
