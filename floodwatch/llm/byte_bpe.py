@@ -13,8 +13,8 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BASE = 0x100
 CHARACTERS = "".join(chr(BASE + b) for b in range(256))
 BPE, NORMAL, UNKNOWN = 2, 1, 2
-# Distinct words a task remembers.
-REMEMBERED = 400_000
+# Distinct words a worker process remembers, about 100 MB.
+REMEMBERED = 300_000
 # White space next to white space or to an end of the text, where a cut at every space would be wrong.
 ADJACENT_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -68,16 +68,11 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return b"".join(model) + field(2, trainer) + field(3, normaliser)
 
 
-class Encoded(NamedTuple):
-    """The tokens of one stretch of text: ids, ids in decimal joined by commas, bytes they decode to."""
-
-    ids: list[int]
-    decimal: str
-    decoded: bytes
+Encoded = tuple[str, bytes]  # token ids in decimal, joined by commas, and the bytes they decode to
 
 
 class ByteBpe:
-    """Encodes texts to ids and decodes ids to bytes; remembers the words it has seen.
+    """Encodes texts to ids and decodes ids to bytes; remembers words it has seen.
 
     No pre-token crosses a single space between two other characters: the space
     always begins the next one. Texts are cut there, and each distinct word is
@@ -101,8 +96,9 @@ class ByteBpe:
         first, *others = WORD_GAP.split(text) if ADJACENT_SPACE.search(text) else text.split(" ")
         return [first, *[" " + word for word in others]]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join([self.bytes_of[i] for i in ids])
+    def pretokens(self, word: str) -> list[str]:
+        """The word, cut by the split pattern; ASCII letters after a space are one pre-token."""
+        return [word] if word[:1] == " " and word.isascii() and word[1:].isalpha() else self.split(word)
 
     def encode(self, texts: Sequence[str]) -> Iterator[list[Encoded]]:
         """The tokens of each text, word by word."""
@@ -111,13 +107,20 @@ class ByteBpe:
         if len(self.known) + len(distinct) > REMEMBERED:
             self.known = {word: self.known[word] for word in distinct & self.known.keys()}
         missing = list(distinct - self.known.keys())
-        tokens = [self.split(word) for word in missing]
+        tokens = list(map(self.pretokens, missing))
         new = list(set(chain.from_iterable(tokens)))
         ids = dict(zip(new, self.model.encode([mapped(t.encode()) for t in new], num_threads=1), strict=True))
+        decimal, decoded = self.decimals.__getitem__, self.bytes_of.__getitem__
         for word, own in zip(missing, tokens, strict=True):
-            joined = ids[own[0]] if len(own) == 1 else [i for token in own for i in ids[token]]
-            self.known[word] = Encoded(joined, ",".join([self.decimals[i] for i in joined]), self.decode(joined))
-        return ([self.known[word] for word in words] for words in cut)
+            joined = ids[own[0]] if len(own) == 1 else list(chain.from_iterable(map(ids.__getitem__, own)))
+            self.known[word] = ",".join(map(decimal, joined)), b"".join(map(decoded, joined))
+        return (list(map(self.known.__getitem__, words)) for words in cut)
+
+
+@lru_cache(maxsize=1)
+def worker_bpe(model: bytes) -> ByteBpe:
+    """The encoder of this worker process, which keeps what it has learned for its next task."""
+    return ByteBpe(model)
 
 
 def byte_bpe_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
@@ -129,11 +132,11 @@ def byte_bpe_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
     model = sentencepiece_model(vocabulary(rank_file))
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBpe(model)
+        bpe = worker_bpe(model)
         for batch in slices(batches, 8_000_000):
             rows = []
             for doc_id, words in zip(batch["doc_id"], bpe.encode(batch["text"]), strict=True):
-                ids, decoded = ",".join([w.decimal for w in words]), b"".join([w.decoded for w in words])
+                ids, decoded = (joined.join([word[k] for word in words]) for k, joined in enumerate((",", b"")))
                 rows.append((doc_id, ids.count(",") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
@@ -145,8 +148,9 @@ def byte_bpe_tokens(documents: DataFrame, rank_file: bytes) -> DataFrame:
     model = sentencepiece_model(vocabulary(rank_file))
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBpe(model)
+        bpe = worker_bpe(model)
         for batch in slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [[i for word in words for i in word.ids] for words in bpe.encode(batch["text"])]})
+            ids = [[int(i) for own, _ in words for i in own.split(",")] for words in bpe.encode(batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
 
     return texts(documents, as_bytes=False).mapInPandas(tokens, "doc_id long, ids array<int>")

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from floodwatch.llm.tables import slices, stored, texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, rank long"
-# Distinct words whose ids a worker process remembers.
-REMEMBERED = 1_000_000
+# Distinct words whose ids a worker process remembers, about 100 MB.
+REMEMBERED = 600_000
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -79,7 +79,7 @@ def word_encoder(tokenizer_json: str):
         ids = list(map(known.get, words))
         if None in ids:
             if len(known) > REMEMBERED:
-                for word in list(known)[REMEMBERED // 2 :]:  # common words come first
+                for word in list(known)[REMEMBERED * 2 // 3 :]:  # common words come first
                     del known[word]
             learn({word for word in words if word not in known})
             ids = map(known.get, words)
