@@ -71,6 +71,10 @@ def stretches(tokens: np.ndarray, window: int, seed: int) -> tuple[Fingerprints,
     return prints, starts, counts, least[starts], prints(starts, counts + (window - 1))
 
 
+# Text whose stretches one owner judges at a time, in bytes; owners grow with the corpus, their shares do not.
+OWNER_BYTES = 32_000_000
+
+
 class BlockIndex:
     """Earliest document of each content, in sorted blocks; ``merges`` says when the last two become one."""
 
@@ -98,13 +102,15 @@ class BlockIndex:
         return least
 
 
-def owners_verdicts(found: DataFrame, extract: Callable[[pd.DataFrame], Iterator[tuple[int, Sequences]]], merges: Callable[[int, int], bool]) -> DataFrame:
+def owners_verdicts(
+    found: DataFrame, extract: Callable[[pd.DataFrame], Iterator[tuple[int, Sequences]]], merges: Callable[[int, int], bool] | None, owners: int
+) -> DataFrame:
     """Which sequences of each document are in an earlier one: ``doc_id, again, unsure``.
 
     ``again`` packs the contents that an earlier document holds; ``unsure`` those
-    that are the first of their kind while others share the seed.
+    that are the first of their kind while others share the seed. Without ``merges``
+    an owner sorts its whole share once, as one block.
     """
-    owners = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
@@ -123,10 +129,10 @@ def owners_verdicts(found: DataFrame, extract: Callable[[pd.DataFrame], Iterator
                 yield pd.DataFrame(rows, columns=["owner", "docs", "which", "seeds", "contents"])
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        index = BlockIndex(merges)
+        index = BlockIndex(merges or (lambda known, new: False))
         docs = np.concatenate([np.frombuffer(d, "i8")[np.frombuffer(w, "u4")] for d, w in zip(rows["docs"], rows["which"], strict=True)])
         seeds, contents = np.frombuffer(b"".join(rows["seeds"]), "u4"), np.frombuffer(b"".join(rows["contents"]), "u8")
-        ends = np.cumsum([len(c) // 8 for c in rows["contents"]])
+        ends = np.cumsum([len(c) // 8 for c in rows["contents"]]) if merges else np.array([len(contents)])
         del rows
         for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
             index.insert(contents[start:end], docs[start:end])
@@ -150,7 +156,7 @@ def packed(values) -> np.ndarray:
     return np.frombuffer(b"".join(values), "u8") if values is not None else np.zeros(0, "u8")
 
 
-def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, merges: Callable[[int, int], bool]) -> DataFrame:
+def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, merges: Callable[[int, int], bool] | None = None) -> DataFrame:
     """``doc_id, text, again, windows``: repeated stretches and single windows of each document."""
 
     def sampled(batch: pd.DataFrame) -> Iterator[tuple[int, Sequences]]:
@@ -167,9 +173,11 @@ def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, m
             yield doc_id, (own, own)
 
     corpus = texts(documents)
-    verdicts = stored(owners_verdicts(corpus, sampled, merges), "repeats-stretches")
+    size = corpus.agg(F.sum(F.length("text"))).first()[0] or 0
+    owners = max(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // OWNER_BYTES)
+    verdicts = stored(owners_verdicts(corpus, sampled, merges, owners), "repeats-stretches")
     unsure = verdicts.where(F.exists("unsure", lambda x: F.length(x) > 0)).select("doc_id", "unsure")
-    windows = stored(owners_verdicts(corpus.join(unsure, "doc_id"), single, merges), "repeats-windows")
+    windows = stored(owners_verdicts(corpus.join(unsure, "doc_id"), single, merges, owners), "repeats-windows")
     return corpus.join(verdicts.select("doc_id", "again"), "doc_id", "left").join(windows.select("doc_id", F.col("again").alias("windows")), "doc_id", "left")
 
 

@@ -1,8 +1,9 @@
-"""Removing word sequences that the corpus has already seen, by relative Lempel-Ziv parsing.
+"""Removing word sequences that the corpus has already seen.
 
-Documents are factored against an index of reference blocks: a factor is a stretch
-of text that some block holds. Factors of at least a window's length are duplicate
-spans. Where a factor ends, the windows across its boundary are checked singly.
+Texts are cut into stretches where their own fingerprints say, so copies are cut
+alike. The corpus's stretches are indexed in reference blocks, each sorted once. A
+stretch of at least a window's length that a block holds from earlier is a duplicate
+span; where a stretch ends, the windows across its boundary are checked singly.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from floodwatch.llm.stretches import covered, packed, with_repeats
 from floodwatch.llm.tables import slices
 
 WINDOW, SEED = 20, 5  # words
-REFERENCE_BLOCK = 1_000_000  # factors in one reference block
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -26,11 +26,6 @@ def word_hashes(text: bytes) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False) if words else np.zeros(0, "uint64")
 
 
-def one_block(known: int, new: int) -> bool:
-    """Reference blocks are filled one after the other."""
-    return known + new <= REFERENCE_BLOCK
-
-
 def without_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove each word covered by ``window`` words that also start earlier in the corpus.
 
@@ -49,5 +44,5 @@ def without_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFr
                 rows.append((doc_id, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
-    found = with_repeats(documents, word_hashes, window, SEED, one_block)
+    found = with_repeats(documents, word_hashes, window, SEED)
     return found.mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
