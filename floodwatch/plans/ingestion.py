@@ -8,8 +8,9 @@ forms write into a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from floodwatch.functions.time import parse_log_time
 from floodwatch.operators.ingest import (
@@ -163,12 +164,12 @@ def batch_monitor(spark: SparkSession, folder: str, settings: AlarmSettings = DE
     )
 
 
-def read_log_folder(spark: SparkSession, log_folder: str) -> DataFrame:
-    """Every line of every text file below a folder, with the file's path.
+def log_lines(reader: DataFrameReader | DataStreamReader, log_folder: str) -> DataFrame:
+    """Every line of every text file below a folder, with the file's path, at once or as a stream.
 
     A line ends at a line feed; one carriage return right before it is dropped.
     """
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(log_folder)
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(log_folder)
     return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"), F.col("_metadata.file_path").alias("path"))
 
 
@@ -185,7 +186,7 @@ def log_folder_monitor(
     go to ``out/quarantine`` with their file and reason, the reports to ``out/reports``.
     """
     out = out or run_folder(spark, "log_folder_monitor")
-    parsed = parse_lines(read_log_folder(spark, log_folder), year)
+    parsed = parse_lines(log_lines(spark.read, log_folder), year)
     rejected(parsed).select("path", "value", "reason").write.mode("append").parquet(f"{out}/quarantine")
     reports = report_rows(classify(accepted(parsed), settings))
     reports.write.mode("append").parquet(f"{out}/reports")
