@@ -10,6 +10,7 @@ nor repeats output.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -31,12 +32,14 @@ from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_batch_once, table_exists, with_retries, write_once
 from floodwatch.sources.tables import read_alerts, table_path
 from floodwatch.streaming.monitor import (
+    TRACK_STATE_ROWS,
     end_of_input_marker,
     run_to_end,
     stream_classify,
     stream_window_counts,
     use_rocksdb_state,
 )
+from floodwatch.streaming.progress import LateDropFigures, read_figures
 from floodwatch.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -351,37 +354,28 @@ def stream_ingest_alerts(
 def stream_late_drop(
     spark: SparkSession, landing: str, year: int = DEFAULT_YEAR, window_seconds: int = 10, out: str | None = None
 ) -> DataFrame:
-    """Per file read: its alerts, how many came after their window had closed, and windows still open.
+    """Window counts of arriving log files, and how many late alerts each batch dropped.
 
-    Files arrive one per micro-batch. As in the window counts, a batch emits the
-    windows that ended before the latest event of the batches before it, and later
-    alerts for them are dropped; each is counted once. Every batch's figures are
-    stored, so none is lost on long runs or restarts.
+    Files arrive one per micro-batch. Alerts of windows that have been emitted are
+    dropped by the stream itself; its own figures are stored for every batch and
+    returned: alerts read (a repeated line is one), alerts dropped, and alerts whose
+    windows are still open. The counts go to ``out/counts``. Run again with the same ``out``,
+    it reads only new files.
     """
+    use_rocksdb_state(spark)
+    spark.conf.set(TRACK_STATE_ROWS, "true")
     run = out or run_folder(spark, "stream_late_drop")
-    table, span = f"{run}/figures", int(window_seconds) * 1_000_000
-    alerts = accepted(parse_lines(line_stream(spark, landing, max_files_per_trigger=1), year)).select("line_id", F.unix_micros("ts").alias("us"))
-    schema = "input_alerts long, dropped_alerts long, open_windows long, emitted_us long, latest_us long, open_ends array<long>"
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        before = None
-        if table_exists(spark, table):
-            before = spark.read.parquet(table).where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
-        closed, emitted = (before["emitted_us"], before["latest_us"]) if before else (-(2**62), -(2**62))
-        end = F.floor(F.col("us") / span) * span + span
-        found = batch.dropDuplicates(["line_id"]).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(end <= closed, 1)).alias("late"),
-            F.max("us").alias("latest"),
-            F.collect_set(F.when(end > closed, end)).alias("ends"),
-        ).first()
-        latest = emitted if found["latest"] is None else max(emitted, found["latest"])
-        still_open = sorted({e for e in [*(before["open_ends"] if before else []), *found["ends"]] if e > emitted})
-        row = (found["n"], found["late"], len(still_open), emitted, latest, still_open)
-        write_batch_idempotently(spark.createDataFrame([row], schema), table, batch_id)
-
-    run_batches(alerts, count, f"{run}/checkpoint", "stream_late_drop")
-    return spark.read.parquet(table).select(F.col("batch_id").cast("long").alias("batch_id"), "input_alerts", "dropped_alerts", "open_windows")
+    figures = LateDropFigures(spark, f"late_drop_{uuid.uuid4().hex}", f"{run}/figures")
+    alerts = accepted(parse_lines(line_stream(spark, landing, max_files_per_trigger=1), year))
+    counts = stream_window_counts(alerts, window_seconds, distinct_by="line_id")
+    spark.streams.addListener(figures)
+    try:
+        writer = counts.writeStream.format("parquet").queryName(figures.name).option("path", f"{run}/counts")
+        figures.wait(writer.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    finally:
+        spark.streams.removeListener(figures)
+        spark.conf.set(TRACK_STATE_ROWS, "false")
+    return read_figures(spark, f"{run}/figures")
 
 
 def monitor_reports(

@@ -25,6 +25,7 @@ from floodwatch.streaming.state import COUNTS_WITH_PREVIOUS, BucketedPreviousCou
 
 log = logging.getLogger(__name__)
 
+TRACK_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Hash buckets per dimension for the previous-count state; fixed per checkpoint.
@@ -40,7 +41,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     Also skips RocksDB's read-before-write row tracking, which only feeds a metric.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+    spark.conf.set(TRACK_STATE_ROWS, "false")
 
 
 def stream_window_counts(

@@ -5,6 +5,8 @@ All log lines here are made up for the tests.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -92,17 +94,41 @@ def test_stream_ingestion_of_rejected_lines_only(spark, manifest, tmp_path):
     assert streams.stream_ingest_alerts(spark, str(tmp_path / "landing"), manifest, str(tmp_path / "out")).count() == 0
 
 
-def test_late_alerts_are_counted_once_each(spark, tmp_path):
+def land_times(spark, landing, files) -> None:
+    """One landed file for each list of times, in this order of arrival."""
+    for k, times in enumerate(files):
+        rows = [(1000 * k + i, k, i, f"09/12-{t} ,probe,TCP,10.0.0.1,1,10.0.0.2,80") for i, t in enumerate(times)]
+        land(spark.createDataFrame(rows + rows[:1], LINES), landing)
+        for file in Path(landing).rglob("*.parquet"):
+            if f"file_id={k}/" in str(file):
+                os.utime(file, (1_000_000 + k, 1_000_000 + k))
+
+
+def test_late_alerts_are_dropped_and_counted_by_the_stream(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    times = [["10:00:05", "10:01:00"], ["10:00:07", "10:02:00"], ["10:00:09", "10:00:59", "10:01:01", "10:05:00"]]
-    for k, batch in enumerate(times):
-        rows = [(10 * k + i, k, i, f"09/12-{t} ,probe,TCP,10.0.0.1,1,10.0.0.2,80") for i, t in enumerate(batch)]
-        land(spark.createDataFrame(rows, LINES), landing)
-        got = streams.stream_late_drop(spark, landing, out=out)
-    found = [tuple(r) for r in got.orderBy("batch_id").collect()]
-    # The third file comes after the first one's latest event, 10:01:00, closed two of its windows.
-    assert [r[1:3] for r in found] == [(2, 0), (2, 0), (4, 2)]
-    assert found[-1][3] == 2
+    land_times(spark, landing, [["10:00:05", "10:01:00"], ["10:00:07", "10:02:00"], ["10:00:09", "10:00:59", "10:01:01", "10:05:00"]])
+    got = streams.stream_late_drop(spark, landing, out=out)
+    found = [tuple(r)[1:] for r in got.orderBy("batch_id").collect() if r.input_alerts]
+    # A batch drops what the batches before the last one had closed: the third file's first two alerts.
+    assert [r[:2] for r in found] == [(2, 0), (2, 0), (4, 2)]
+    counted = spark.read.parquet(f"{out}/counts").where("dimension = 'src'").orderBy("window_start").collect()
+    assert [r["count"] for r in counted] == [2, 2, 1]
+    assert got.orderBy(F.desc("batch_id")).first().open_alerts == 1
+    land_times(spark, landing, [[], [], [], ["10:04:00", "10:06:00"]])
+    again = streams.stream_late_drop(spark, landing, out=out)
+    assert again.agg(F.sum("input_alerts"), F.sum("dropped_alerts")).first() == (10, 3)
+
+
+def test_late_alerts_of_very_many_batches(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        land_times(spark, str(tmp_path / "landing"), [["11:00:00", "09:00:00"][k % 2 :] for k in range(104)])
+        got = streams.stream_late_drop(spark, str(tmp_path / "landing")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(got) >= 104 and sum(r.input_alerts for r in got) == 156
+    assert sum(r.dropped_alerts for r in got) == 102  # all but those of the first two files
 
 
 def test_text_logs_give_the_reports_of_the_same_lines(spark, manifest, tmp_path):
