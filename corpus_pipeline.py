@@ -8,31 +8,35 @@ packed token pieces. ``folder`` holds the tables the stages learn from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floodwatch.llm import exact_dedup, minhash, packing, pii, quality
 from floodwatch.llm.jobs import tokenizer_file
 from floodwatch.llm.tables import read_table, stored
 
 
-def keep(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
-    """The documents whose decision meets the condition."""
-    return docs.join(decisions.where(condition).select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+def without(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
+    """The documents but for those whose decision meets the condition."""
+    return docs.join(decisions.where(condition).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents with an id; the others cannot be told apart, so no stage drops them."""
+    return docs.where("doc_id is not null")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return keep(docs, quality.quality_scores(docs, read_table(spark, folder, "labels")), "predicted = 1")
+    return without(docs, quality.quality_scores(identified(docs), read_table(spark, folder, "labels")), "predicted = 0")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of identical texts."""
-    return keep(docs, exact_dedup.exact_duplicates(docs), "kept")
+    return without(docs, exact_dedup.exact_duplicates(identified(docs)), "not kept")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return keep(docs, minhash.near_duplicates(docs), "kept")
+    return without(docs, minhash.near_duplicates(identified(docs)), "not kept")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -202,7 +202,7 @@ def personal_data(documents: DataFrame, threshold: float = 0.9, errors: float =
             rows = []
             for doc_id, text, terms in zip(batch["doc_id"], batch["text"], batch["terms"], strict=True):
                 base = base_spans(text)
-                spans = sorted(base + [(int(start), KINDS.index("term"), int(end)) for start, end in terms]) if terms is not None else base
+                spans = with_terms(base, terms)
                 counts = Counter(kind for _, kind, _ in base)
                 rows.append((doc_id, *(counts[k] for k in range(4)), hashlib.sha256(written(base).encode()).hexdigest(), written(spans), generalised(text, spans)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
@@ -211,6 +211,11 @@ def personal_data(documents: DataFrame, threshold: float = 0.9, errors: float =
     return texts(documents, as_bytes=False).join(terms, "doc_id", "left").mapInPandas(describe, FOUND)
 
 
+def with_terms(base: list[Span], terms: np.ndarray | None) -> list[Span]:
+    """Base spans and those of revealing words, in order."""
+    return sorted(base + [(int(start), KINDS.index("term"), int(end)) for start, end in terms]) if terms is not None else base
+
+
 def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -227,8 +232,15 @@ def generalised(text: str, spans: list[Span]) -> str:
 def sanitised(documents: DataFrame, threshold: float = 0.9, errors: float = 1.0) -> DataFrame:
     """The documents with personal data generalised in ``text``; null texts and other columns stay as they are.
 
-    Only texts with something to hide are joined back, by ``doc_id``.
+    What a text has to hide depends on the text alone, so ids may be null or repeated:
+    every row comes out once.
     """
-    found = personal_data(documents, threshold, errors).where("spans != ''").select(F.col("doc_id").alias("found_id"), F.col("text").alias("found_text"))
-    joined = documents.join(stored(found, "pii-texts"), F.col("doc_id") == F.col("found_id"), "left")
-    return joined.withColumn("text", F.coalesce("found_text", "text")).select(documents.columns)
+    key = F.xxhash64("text")
+    terms = revealing_words(documents.select(key.alias("doc_id"), "text"), threshold, errors).withColumnRenamed("doc_id", "key")
+
+    @F.pandas_udf("string")
+    def hidden(text: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([generalised(t, with_terms(base_spans(t), own)) if t is not None else None for t, own in zip(text, terms, strict=True)], dtype=object)
+
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key")).join(terms, "key", "left")
+    return rows.select(F.col("row").withField("text", hidden("row.text", "terms")).alias("row")).select("row.*")

@@ -157,7 +157,10 @@ def packed(values) -> np.ndarray:
 
 
 def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, merges: Callable[[int, int], bool] | None = None) -> DataFrame:
-    """``doc_id, text, again, windows``: repeated stretches and single windows of each document."""
+    """``doc_id, text, again, windows``: repeated stretches and single windows of each document.
+
+    Documents without an id come before or after no other, so they are compared with none.
+    """
 
     def sampled(batch: pd.DataFrame) -> Iterator[tuple[int, Sequences]]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -175,7 +178,7 @@ def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, m
     corpus = texts(documents)
     size = corpus.agg(F.sum(F.length("text"))).first()[0] or 0
     owners = max(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // OWNER_BYTES)
-    verdicts = stored(owners_verdicts(corpus, sampled, merges, owners), "repeats-stretches")
+    verdicts = stored(owners_verdicts(corpus.where("doc_id is not null"), sampled, merges, owners), "repeats-stretches")
     unsure = verdicts.where(F.exists("unsure", lambda x: F.length(x) > 0)).select("doc_id", "unsure")
     windows = stored(owners_verdicts(corpus.join(unsure, "doc_id"), single, merges, owners), "repeats-windows")
     return corpus.join(verdicts.select("doc_id", "again"), "doc_id", "left").join(windows.select("doc_id", F.col("again").alias("windows")), "doc_id", "left")

@@ -97,6 +97,13 @@ def test_repeated_bytes(spark):
         assert tuple(found[i])[:5] == (i, len(data), len(gone), spans, digest(kept)) and bytes(found[i].kept) == kept
 
 
+def test_documents_without_an_id_are_compared_with_none(spark):
+    text = " ".join(words(6, 60))
+    frame = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
+    for operator in (substring_dedup.without_repeated_words, suffix_dedup.without_repeated_bytes):
+        assert {r.doc_id: r.n_removed > 0 for r in operator(frame).collect()} == {None: False, 1: False, 2: True}
+
+
 def test_lines_on_many_sites(spark):
     values = [f"own {i}\n shared \n\npair {i // 2}" for i in range(14)] + [None, "", "shared"]
     found = by_id(boilerplate.without_boilerplate(documents(spark, values), sites=7))
