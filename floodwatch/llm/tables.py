@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from floodwatch.workspace import run_folder
 
 
+# Text that Spark hands to a Python worker at a time, so that long documents do not add up in one batch.
+BATCH_BYTES = 8_000_000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -27,7 +31,11 @@ def stored(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
 
 
 def texts(documents: DataFrame, as_bytes: bool = True) -> DataFrame:
-    """``doc_id`` and ``text`` alone; a null text becomes the empty one."""
+    """``doc_id`` and ``text`` alone; a null text becomes the empty one.
+
+    Sets the session's Arrow batches to :data:`BATCH_BYTES`.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), (text.cast("binary") if as_bytes else text).alias("text"))
 
