@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_log_time(raw: Column | str, year: int) -> Column:
+def parse_log_time(raw: Column | str, year: int | Column) -> Column:
     """Parse a year-less sensor time in ``year``, in UTC, truncated to microseconds.
 
     Trailing white space is ignored. Any other shape (leading blank, a year part,
@@ -33,11 +33,28 @@ def parse_log_time(raw: Column | str, year: int) -> Column:
     rejects impossible instants and keeps the session zone out of it.
     """
     text = F.regexp_replace(_col(raw), r"\s+$", "")
-    stamped = F.concat(F.lit(f"{int(year):04d}/"), text, F.lit("Z"))
+    digits = F.lpad(year.cast("string"), 4, "0") if isinstance(year, Column) else F.lit(f"{int(year):04d}")
+    stamped = F.concat(digits, F.lit("/"), text, F.lit("Z"))
     parsed = F.try_to_timestamp(stamped, F.lit(LOG_TIME_FORMAT))
     return F.when(text.rlike(LOG_TIME_PATTERN), parsed)
 
 
+def nearest_log_time(raw: Column | str, near: Column | str, max_days: int = 183) -> Column:
+    """Parse a year-less sensor time in the year that brings it nearest to ``near``.
+
+    Of two instants equally near, the earlier one counts. Null if the text is a real
+    time in none of the years around ``near``, if the nearest instant is more than
+    ``max_days`` away, or if ``near`` is null.
+    """
+    near_us = F.unix_micros(_col(near))
+    # The year in UTC, whatever the session zone.
+    year = F.year(F.date_from_unix_date(F.floor(near_us / F.lit(MICROS_PER_DAY)).cast("int")))
+    candidates = [parse_log_time(raw, year + shift) for shift in (-1, 0, 1)]
+    distances = [F.struct(F.abs(F.unix_micros(c) - near_us).alias("us"), c.alias("ts")) for c in candidates]
+    nearest = F.array_min(F.filter(F.array(*distances), lambda d: d["us"] <= max_days * MICROS_PER_DAY))
+    return nearest["ts"]
+
+
 def window_start_micros(ts: Column | str, window_seconds: int | Column) -> Column:
     """Start of the epoch-aligned tumbling window holding ``ts``, in epoch microseconds."""
     us = F.unix_micros(_col(ts))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodwatch.functions.time import parse_log_time, window_micros, window_start_micros
+from floodwatch.functions.time import nearest_log_time, parse_log_time, window_micros, window_start_micros
 from floodwatch.sources.tables import ALERT_FIELDS
 
 MIN_FIELDS = 7
@@ -33,14 +33,17 @@ def raw_time(value: str = "value"):
     return F.substring_index(F.col(value), ",", 1)
 
 
-def parse_lines(lines: DataFrame, year: int, value: str = "value", on_error: str = "quarantine") -> DataFrame:
+def parse_lines(lines: DataFrame, year: int | None, value: str = "value", on_error: str = "quarantine") -> DataFrame:
     """Adds ``ts``, the six alert fields and ``reason`` (null when accepted).
 
+    Without a ``year``, a line gets the one that brings it nearest to its file's
+    ``modified_at``, a column that the lines then need.
+
     ``on_error="fail"`` instead stops the job at the first line that cannot be
     parsed, as a monitor without a quarantine would.
     """
     parts = F.split(F.col(value), ",", -1)
-    ts = parse_log_time(F.get(parts, 0), year)
+    ts = nearest_log_time(F.get(parts, 0), "modified_at") if year is None else parse_log_time(F.get(parts, 0), year)
     reason = F.when(F.coalesce(F.size(parts), F.lit(0)) < MIN_FIELDS, F.lit(TOO_FEW_FIELDS)).when(
         ts.isNull(), F.lit(BAD_TIME)
     )

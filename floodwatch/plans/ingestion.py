@@ -48,7 +48,7 @@ def typed_alerts(lines: DataFrame, manifest: DataFrame, year: int = DEFAULT_YEAR
     return with_manifest(parsed, manifest).select(*TYPED_ALERT_COLUMNS)
 
 
-def quarantined(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def quarantined(lines: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """One row per distinct rejected line, with the reason it was rejected."""
     return distinct_lines(rejected(parse_lines(lines, year))).select(*QUARANTINE_COLUMNS)
 
@@ -149,6 +149,31 @@ def run_batch_monitor(
     return target
 
 
+def monitor_dated_by_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    manifest: DataFrame,
+    out: str | None = None,
+    settings: AlarmSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The whole job on archives of any years: log times take their year from the file's modification time.
+
+    Log times have no year, so with a fixed one an archive that runs over New Year
+    jumps back a year. Lines too far from their file's time, or of a file that the
+    manifest lacks, are set aside in ``out/quarantine`` like other lines without a
+    real time. Windows go to ``out/windows`` and are returned; their reports are
+    appended to ``out/reports``. ``out`` takes one archive: a second run into it fails.
+    """
+    out = out or run_folder(spark, "monitor_dated_by_files")
+    dated = with_manifest(lines, manifest, ["modified_at"])
+    windows = classify(accepted(parse_lines(distinct_lines(dated), None)), settings)
+    windows.write.mode("errorifexists").parquet(f"{out}/windows")
+    append_new(quarantined(dated, None), f"{out}/quarantine", "line_id")
+    stored = spark.read.schema(windows.schema).parquet(f"{out}/windows")
+    to_stored_reports(report_rows(stored)).write.mode("append").parquet(f"{out}/reports")
+    return stored
+
+
 def batch_monitor(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every window report of the three analyses over the archived logs."""
     out = run_folder(spark, "batch_monitor")

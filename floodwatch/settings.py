@@ -62,6 +62,8 @@ SOURCE = Dimension("src", "src")
 PROTOCOL = Dimension("proto", "proto")
 # Ports are analysed for non-ICMP alerts only; TCP and UDP share a port's count.
 PORT = Dimension("dst_port", "dst_port", condition=NOT_ICMP)
+# Not one of the monitor's own analyses: used to look into floods from many sources.
+DESTINATION = Dimension("dst", "dst")
 
 DEFAULT_DIMENSIONS: tuple[Dimension, ...] = (SOURCE, PROTOCOL, PORT)
 DIMENSION_NAMES = tuple(d.name for d in DEFAULT_DIMENSIONS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from floodwatch.plans import analyses, analyses_sql, ingestion, ingestion_sql, stored, stored_sql
+from floodwatch.plans import analyses, analyses_sql, ingestion, ingestion_sql, investigations, investigations_sql, stored, stored_sql
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -41,6 +41,9 @@ CASES = {
     "count_conservation_check": (analyses.count_conservation_check, analyses_sql.COUNT_CONSERVATION_CHECK, ALERTS),
     "top_sources_per_window": (analyses.top_sources_per_window, analyses_sql.TOP_SOURCES_PER_WINDOW, ALERTS),
     "source_flood_share": (analyses.source_flood_share, analyses_sql.SOURCE_FLOOD_SHARE, ALERTS),
+    "true_traffic_peaks": (investigations.true_traffic_peaks, investigations_sql.TRUE_TRAFFIC_PEAKS, ALERTS),
+    "destination_incidents": (investigations.destination_incidents, investigations_sql.DESTINATION_INCIDENTS, ALERTS),
+    "rule_suppression_impact": (investigations.rule_suppression_impact, investigations_sql.RULE_SUPPRESSION_IMPACT, ALERTS),
     "parse_alert_time": (ingestion.parse_alert_time, ingestion_sql.PARSE_ALERT_TIME, LINES),
     "parse_alerts": (ingestion.parse_alerts, ingestion_sql.PARSE_ALERTS, LINES),
     "quarantine_bad_lines": (ingestion.quarantine_bad_lines, ingestion_sql.QUARANTINE_BAD_LINES, LINES),
