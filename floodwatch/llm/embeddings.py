@@ -1,12 +1,17 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned on a sample turns vectors into balanced binary codes. The code is
+Rotations learned on a sample turn vectors into balanced binary codes. The code is
 cut into parts, one table each; vectors that agree in a part are candidates, and the
 original vectors decide. A pair is counted in the first table where it meets.
+
+Parts get one bit more with each doubling of the rows, so buckets stay small. Longer
+parts agree less often, which more tables make up for: comparisons grow much slower
+than the square of the rows, and recall depends neither on them nor on vector length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +22,34 @@ from pyspark.sql import functions as F
 from floodwatch.llm.components import with_components
 from floodwatch.llm.tables import stored
 
-TABLES = 8
+LEAST_BITS = 8  # of a table's part of the code
 SAMPLE_ROWS = 20_000  # rows the rotation is learned on, at most; every row is then encoded
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = 40) -> np.ndarray:
-    """Principal directions, rotated so that the signs of the coordinates lose least."""
+def table_shape(rows: int, least: float, recall: float, block: int) -> tuple[int, int]:
+    """How many tables, and bits for each, find a pair at the cosine ``least`` with chance ``recall``.
+
+    The two signs of a coordinate differ with a chance of angle / pi.
+    """
+    bits = min(max(LEAST_BITS, int(math.log2(max(rows / block, 1)))), 31)
+    agree = (1 - math.acos(least) / math.pi) ** bits
+    return (1 if agree == 1 else math.ceil(math.log(1 - recall) / math.log(1 - agree))), bits
+
+
+def learn_directions(sample: np.ndarray, bits: int) -> np.ndarray:
+    """As many directions as the code has bits, from one learned rotation after another."""
+    rotations = -(-bits // sample.shape[1])
+    return np.hstack([learn_rotation(sample, start) for start in range(1, rotations + 1)])[:, :bits]
+
+
+def learn_rotation(sample: np.ndarray, start: int = 1, rounds: int = 40) -> np.ndarray:
+    """Principal directions, rotated so that the signs of the coordinates lose least.
+
+    Different starts end in different rotations.
+    """
     _, directions = np.linalg.eigh(sample.T @ sample)
     projected = sample @ directions
-    rotation = np.linalg.qr(np.random.default_rng(1).normal(size=directions.shape))[0]
+    rotation = np.linalg.qr(np.random.default_rng(start).normal(size=directions.shape))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(projected @ rotation > 0, 1.0, -1.0).T @ projected)
         rotation = (left @ right).T
@@ -66,25 +90,28 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return roots
 
 
-def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93, tables: int = TABLES, block: int = 1000) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93, recall: float = 0.97, block: int = 1000) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
 
     Null labels, and vectors that are null, empty, zero or hold null or non-finite
     numbers, link with nothing; so do vectors of different lengths. Columns:
     ``vec_id, n_links`` (vectors linked directly), ``component_id`` (least id
-    reachable) and ``kept``. Large buckets are compared block by block.
+    reachable) and ``kept``. A pair right at ``least`` is found with the chance
+    ``recall``, nearer ones more often. Large buckets are compared block by block.
     """
     vectors = stored(usable(embeddings), "vectors")
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("size", "vector").toPandas()
-    rotations = {size: learn_rotation(units(list(rows["vector"]))) for size, rows in sample.groupby("size")}
+    tables, bits = table_shape(vectors.count(), least, recall, block)
+    learned = {size: learn_directions(units(list(rows["vector"])), tables * bits) for size, rows in sample.groupby("size")}
 
     @F.pandas_udf("array<int>")
     def code(size: pd.Series, vector: pd.Series) -> pd.Series:
         parts = pd.Series([None] * len(size), index=size.index, dtype=object)
         for n, rows in vector.groupby(size):
-            bits = units(list(rows)) @ rotations.get(n, np.eye(n)) > 0
-            cut = [some @ (1 << np.arange(some.shape[1])) for some in np.array_split(bits, min(tables, n), axis=1)]
-            parts.loc[rows.index] = list(np.stack(cut, axis=1).astype("int32"))
+            # A length that the sample lacks gets random directions.
+            directions = learned[n] if n in learned else np.random.default_rng(n).normal(size=(n, tables * bits))
+            signs = (units(list(rows)) @ directions > 0).reshape(-1, tables, bits)
+            parts.loc[rows.index] = list((signs @ (1 << np.arange(bits))).astype("int32"))
         return parts
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

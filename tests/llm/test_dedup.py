@@ -132,6 +132,30 @@ def test_near_duplicate_vectors(spark):
     assert sum(r.n_links for r in found.values()) >= 0.9 * 2 * len(links) > 0
 
 
+def test_near_vectors_of_any_length_are_found(spark):
+    """Pairs just above the threshold, among 64, 128 and 256 numbers."""
+    random, rows, pairs = np.random.default_rng(3), [], 150
+    for size in (64, 128, 256):
+        first, other = random.normal(size=(2, pairs, size))
+        first /= np.linalg.norm(first, axis=1, keepdims=True)
+        other -= (other * first).sum(axis=1, keepdims=True) * first
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        for vectors in (first, 0.932 * first + math.sqrt(1 - 0.932**2) * other):
+            rows += [(len(rows) + k, v.tolist(), 1) for k, v in enumerate(vectors)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    links = {r.vec_id: r.n_links for r in found.collect()}
+    for start in range(0, len(rows), 2 * pairs):
+        assert 0.9 * pairs <= sum(links[k] for k in range(start, start + pairs)) <= pairs
+
+
+def test_comparisons_grow_slower_than_the_square_of_the_rows():
+    def comparisons(rows):
+        tables, bits = embeddings.table_shape(rows, 0.93, 0.97, 1000)
+        return tables * rows * rows / 2**bits
+
+    assert comparisons(2**30) < comparisons(2**20) * 2 ** (10 * 1.25)
+
+
 def test_empty_tables(spark):
     none = documents(spark).limit(0)
     operators = [exact_dedup.exact_duplicates, minhash.near_duplicates, substring_dedup.without_repeated_words, suffix_dedup.without_repeated_bytes, boilerplate.without_boilerplate]
