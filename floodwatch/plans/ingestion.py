@@ -27,7 +27,7 @@ from floodwatch.operators.reports import report_rows, to_stored_reports
 from floodwatch.plans.analyses import classify
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sources.tables import ALERT_FIELDS, read_table
-from floodwatch.sinks import append_new
+from floodwatch.sinks import append_new, write_version
 from floodwatch.workspace import run_folder
 
 TYPED_ALERT_COLUMNS = ("line_id", "file_id", "line_no", "sensor", "path", "ts", *ALERT_FIELDS)
@@ -209,13 +209,14 @@ def log_folder_monitor(
 
     Lines have no ids here, so equal lines all count. Lines that cannot be parsed
     go to ``out/quarantine`` with their file and reason, the reports to ``out/reports``.
+    Both are versioned tables: a further run reads the folder as it is then and writes
+    the next version, so no file is counted twice.
     """
     out = out or run_folder(spark, "log_folder_monitor")
     parsed = parse_lines(log_lines(spark.read, log_folder), year)
-    rejected(parsed).select("path", "value", "reason").write.mode("append").parquet(f"{out}/quarantine")
+    write_version(rejected(parsed).select("path", "value", "reason"), f"{out}/quarantine")
     reports = report_rows(classify(accepted(parsed), settings))
-    reports.write.mode("append").parquet(f"{out}/reports")
-    return spark.read.schema(reports.schema).parquet(f"{out}/reports")
+    return spark.read.schema(reports.schema).parquet(write_version(reports, f"{out}/reports"))
 
 
 def late_line_corrections(

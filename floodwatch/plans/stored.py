@@ -13,7 +13,7 @@ from floodwatch.operators.saved import duplicate_rows, report_key_totals, report
 from floodwatch.operators.store import STORE_COLUMNS, compact, last_counts, merge_windows, reconcile, resume_point
 from floodwatch.plans.analyses import LONG_FORM, classify
 from floodwatch.settings import DEFAULT_SETTINGS, AlarmSettings
-from floodwatch.sinks import append_to_table
+from floodwatch.sinks import append_to_table, current_version, write_version
 from floodwatch.sources.tables import read_alerts, read_table
 from floodwatch.workspace import run_folder
 
@@ -36,18 +36,20 @@ def report_rows_from_store(spark: SparkSession, folder: str) -> DataFrame:
     return report_rows(compact(read_store(spark, folder)))
 
 
-def upsert_window_store(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The store after merging freshly computed windows, one row per window, saved as a new version."""
-    fresh = classify(read_alerts(spark, folder), settings)
-    merged = merge_windows(read_store(spark, folder), fresh)
-    out = write_merged_store(merged, f"{run_folder(spark, 'upsert_window_store')}/window_store")
-    return spark.read.schema(merged.schema).parquet(out).select(*LONG_FORM)
-
+def upsert_window_store(
+    spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS, out: str | None = None
+) -> DataFrame:
+    """The store after merging freshly computed windows, one row per window.
 
-def write_merged_store(merged: DataFrame, out: str) -> str:
-    """Writes a merged store as a new table version at ``out`` (readers switch to it)."""
-    merged.write.mode("errorifexists").parquet(out)
-    return out
+    ``out`` is a versioned table: it starts from the folder's stored windows, and each
+    further run merges into what the last one left.
+    """
+    table = out or f"{run_folder(spark, 'upsert_window_store')}/window_store"
+    current = current_version(spark, table)
+    store = spark.read.parquet(current) if current else read_store(spark, folder)
+    merged = merge_windows(store, classify(read_alerts(spark, folder), settings))
+    stamped = merged.select(*LONG_FORM, F.current_timestamp().alias("written_at"))
+    return spark.read.schema(stamped.schema).parquet(write_version(stamped, table)).select(*LONG_FORM)
 
 
 def store_reconcile(spark: SparkSession, folder: str, window_seconds: int = 10) -> DataFrame:

@@ -112,6 +112,27 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
     return True
 
 
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The folder of a versioned table's latest version, or None before the first."""
+    fs, root = file_system(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
+    return f"{table}/version={max(numbers)}" if numbers else None
+
+
+def write_version(df: DataFrame, table: str) -> str:
+    """Writes ``df`` as the next version of a table; returns its folder.
+
+    The version appears whole or not at all, so a table can be rebuilt from its own
+    current version, and readers of that version are not disturbed.
+    """
+    latest = current_version(df.sparkSession, table)
+    path = f"{table}/version={int(latest.rpartition('=')[2]) + 1 if latest else 1}"
+    if not write_once(df, path):
+        raise FileExistsError(f"another run wrote {path} at the same time")
+    return path
+
+
 def append_batch_once(df: DataFrame, table: str, staging: str, batch_id: int) -> None:
     """Appends a micro-batch to an existing Parquet table exactly once.
 

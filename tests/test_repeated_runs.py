@@ -6,6 +6,7 @@ All log lines here are made up for the tests.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floodwatch import sinks
 from floodwatch.plans import ingestion, streams
+from floodwatch.plans import stored as stored_jobs
 from floodwatch.workspace import checkpoint_root
 
 LINES = "line_id long, file_id long, line_no int, value string"
@@ -142,6 +144,21 @@ def test_text_logs_give_the_reports_of_the_same_lines(spark, manifest, tmp_path)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < want.count()
     rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("value", F.element_at(F.split("path", "/"), -1)).collect()
     assert [tuple(r) for r in rejects] == [("cut off", "a.csv")]
+    again = ingestion.log_folder_monitor(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+    assert again.exceptAll(want).count() == want.exceptAll(again).count() == 0
+
+
+def test_window_store_merges_into_what_the_last_run_left(spark, tmp_path):
+    table, at = str(tmp_path / "table"), "2022-09-12 10:00:00"
+    stored = "dimension string, key string, window_start timestamp, window_end timestamp, count long, prev_count long, alarm_type string, written_at timestamp"
+    alerts = "alert_id long, ts timestamp, msg string, proto string, src string, src_port string, dst string, dst_port string"
+    for day, store, source in (("one", [("src", "old", at, at, 3, 0, "AlarmGrowth", at)], "a"), ("two", [], "b")):
+        times = lambda rows: spark.createDataFrame([tuple(datetime.fromisoformat(v) if v == at else v for v in row) for row in rows], stored)
+        times(store).write.parquet(str(tmp_path / day / "window_store.parquet"))
+        rows = [(1, datetime.fromisoformat(at), "m", "TCP", source, "1", "x", "80")]
+        spark.createDataFrame(rows, alerts).write.parquet(str(tmp_path / day / "alerts.parquet"))
+        merged_rows = stored_jobs.upsert_window_store(spark, str(tmp_path / day), out=table).collect()
+    assert sorted((r.dimension, r.key) for r in merged_rows) == [("dst_port", "80"), ("proto", "TCP"), ("src", "a"), ("src", "b"), ("src", "old")]
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():
