@@ -16,6 +16,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from floodwatch.operators.ingest import accepted, parse_lines, rejected
@@ -30,16 +31,17 @@ from floodwatch.plans.analyses import LONG_FORM
 from floodwatch.plans.ingestion import QUARANTINE_COLUMNS, TYPED_ALERT_COLUMNS
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sinks import JDBC_BATCH_ROWS, MAX_RETRIES, append_batch_once, table_exists, with_retries, write_once
-from floodwatch.sources.tables import read_alerts, table_path
+from floodwatch.sources.tables import read_alerts
 from floodwatch.streaming.monitor import (
     TRACK_STATE_ROWS,
-    end_of_input_marker,
+    end_of_input_row,
     run_to_end,
     stream_classify,
     stream_window_counts,
     use_rocksdb_state,
 )
 from floodwatch.streaming.progress import LateDropFigures, read_figures
+from floodwatch.streaming.replay import SlicedArchive
 from floodwatch.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -58,26 +60,18 @@ LINE_SCHEMA = StructType(
 # Flush interval of the continuous report delivery.
 FLUSH_INTERVAL = "200 milliseconds"
 
+# Alerts that a replayed archive hands to the stream at a time.
+SLICE_ALERTS = 50_000_000
 
-# ---------------------------------------------------------------- sources
 
+# ---------------------------------------------------------------- sources
 
-def alert_stream(spark: SparkSession, folder: str, end_marker: bool = False, run: str | None = None) -> DataFrame:
-    """The alert archive read as a stream, all rows available at once.
 
-    With ``end_marker`` an end-of-input alert is appended behind the archive so
-    that every window closes (see ``end_of_input_marker``).
-    """
-    path = table_path(folder, "alerts")
+def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert archive read as a stream, all rows available at once."""
     schema = read_alerts(spark, folder).schema
     # A one-name glob streams the table whether it is stored as one file or a folder.
-    stream = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{alerts.parquet}}")
-    if not end_marker:
-        return stream
-    marker_dir = f"{run}/end_of_input"
-    last = spark.read.parquet(path).agg(F.max("ts")).first()[0]
-    end_of_input_marker(spark, marker_dir, schema, (last or datetime(2000, 1, 1)) + timedelta(days=1))
-    return stream.unionByName(spark.readStream.schema(schema).parquet(marker_dir))
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{alerts.parquet}}")
 
 
 def alert_file_stream(
@@ -119,18 +113,22 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 # ---------------------------------------------------------------- sinks
 
 
-def run_into_files(stream: DataFrame, out: str, name: str) -> DataFrame:
-    """Runs ``stream`` in append mode into a Parquet file sink and reads it back."""
-    query = (
+def start_into_files(stream: DataFrame, out: str, name: str, **trigger) -> StreamingQuery:
+    """Starts ``stream`` in append mode into a Parquet file sink."""
+    return (
         stream.writeStream.format("parquet")
         .queryName(name)
         .option("path", out)
         .option("checkpointLocation", f"{out}_checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    run_to_end(query)
+
+
+def run_into_files(stream: DataFrame, out: str, name: str) -> DataFrame:
+    """Runs ``stream`` in append mode into a Parquet file sink and reads it back."""
+    run_to_end(start_into_files(stream, out, name, availableNow=True))
     return stream.sparkSession.read.schema(stream.schema).parquet(out)
 
 
@@ -204,13 +202,28 @@ def stream_previous_count(spark: SparkSession, folder: str, settings: AlarmSetti
     return run_into_files(labelled, out, "stream_previous_count")
 
 
-def stream_bounded_replay(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """A finished archive replayed as a stream; every window closes at the end."""
+def stream_bounded_replay(
+    spark: SparkSession,
+    folder: str,
+    settings: AlarmSettings = DEFAULT_SETTINGS,
+    slice_alerts: int = SLICE_ALERTS,
+    out: str | None = None,
+) -> DataFrame:
+    """A finished archive replayed as a stream; every window closes at the end.
+
+    The archive is read in time slices of about ``slice_alerts`` alerts, which bound the
+    state and the windows closing in one micro-batch (see ``floodwatch.streaming.replay``).
+    Run again with the same ``out``, a replay that was stopped goes on where it was.
+    """
     use_rocksdb_state(spark)
-    run = run_folder(spark, "stream_bounded_replay")
-    alerts = alert_stream(spark, folder, end_marker=True, run=run)
-    labelled = stream_classify(alerts, settings).select(*LONG_FORM)
-    return run_into_files(labelled, f"{run}/windows", "stream_bounded_replay")
+    out = out or run_folder(spark, "stream_bounded_replay")
+    alerts = read_alerts(spark, folder).select("ts", "proto", "src", "dst_port")
+    last = alerts.agg(F.max("ts")).first()[0] or datetime(2000, 1, 1)
+    archive = SlicedArchive(spark, f"{out}/archive")
+    archive.cut(alerts.union(end_of_input_row(spark, alerts.schema, last + timedelta(days=1))), slice_alerts)
+    labelled = stream_classify(archive.stream(alerts.schema), settings).select(*LONG_FORM)
+    archive.feed(start_into_files(labelled, f"{out}/windows", "stream_bounded_replay", processingTime="0 seconds"))
+    return spark.read.schema(labelled.schema).parquet(f"{out}/windows")
 
 
 def stream_resume_monitor(spark: SparkSession, folder: str, settings: AlarmSettings = DEFAULT_SETTINGS) -> DataFrame:

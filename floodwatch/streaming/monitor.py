@@ -146,13 +146,12 @@ def stream_classify(
     return labelled.where(F.col("key") != F.lit(END_OF_INPUT_KEY))
 
 
-def end_of_input_marker(spark: SparkSession, folder: str, schema, at) -> str:
-    """Writes one marker alert at event time ``at`` into ``folder`` and returns it.
+def end_of_input_row(spark: SparkSession, schema, at) -> DataFrame:
+    """One marker alert at event time ``at``, to stand behind a finished archive.
 
-    Appended behind a finished archive, the marker moves the watermark past every
-    real window so all of them close. Its own window never closes, and its key
-    is reserved, so it adds no output row. Use it only for finished replays: the
-    checkpoint's watermark stays past the marker for good.
+    The marker moves the watermark past every real window so all of them close. Its
+    own window never closes, and its key is reserved, so it adds no output row. Use it
+    only for finished replays: the checkpoint's watermark stays past the marker for good.
     """
     values = {}
     for field in schema.fields:
@@ -162,8 +161,12 @@ def end_of_input_marker(spark: SparkSession, folder: str, schema, at) -> str:
             values[field.name] = F.lit(END_OF_INPUT_KEY)
         else:
             values[field.name] = F.lit(None).cast(field.dataType)
-    marker = spark.range(1).select(*[values[f.name].alias(f.name) for f in schema.fields])
-    marker.coalesce(1).write.mode("errorifexists").parquet(folder)
+    return spark.range(1).select(*[values[f.name].alias(f.name) for f in schema.fields])
+
+
+def end_of_input_marker(spark: SparkSession, folder: str, schema, at) -> str:
+    """Writes the marker alert (see ``end_of_input_row``) into ``folder`` and returns it."""
+    end_of_input_row(spark, schema, at).coalesce(1).write.mode("errorifexists").parquet(folder)
     return folder
 
 
