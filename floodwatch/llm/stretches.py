@@ -109,7 +109,8 @@ def owners_verdicts(
 
     ``again`` packs the contents that an earlier document holds; ``unsure`` those
     that are the first of their kind while others share the seed. Without ``merges``
-    an owner sorts its whole share once, as one block.
+    an owner sorts its whole share once, as one block. Owners answer in packed arrays
+    too, at most one for each group of documents. There are as many groups as owners.
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,18 +143,26 @@ def owners_verdicts(
         shared, n = np.unique(seeds[kinds], return_counts=True)
         unsure = ~again & np.isin(seeds, shared[n > 1])
         told = np.flatnonzero(again | unsure)
-        told = told[np.argsort(docs[told], kind="stable")]
-        parts = np.split(told, np.flatnonzero(np.diff(docs[told])) + 1) if len(told) else []
-        return pd.DataFrame([(docs[p[0]], contents[p][again[p]].tobytes(), contents[p][unsure[p]].tobytes()) for p in parts], columns=["doc_id", "again", "unsure"])
+        group = ((docs[told].view("uint64") * np.uint64(BASE) >> np.uint64(32)) % np.uint64(owners)).astype("int32")
+        order = np.argsort(group, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(told) else []
+        answers = [(group[p[0]], *(values[told[p]].tobytes() for values in (docs, contents, again))) for p in parts]
+        return pd.DataFrame(answers, columns=["group", "docs", "contents", "again"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, contents, again = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("docs", "i8"), ("contents", "u8"), ("again", "?")))
+        order = np.argsort(docs, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(docs[order])) + 1)
+        return pd.DataFrame([(docs[p[0]], contents[p[again[p]]].tobytes(), contents[p[~again[p]]].tobytes()) for p in parts], columns=["doc_id", "again", "unsure"])
 
     dealt = found.mapInPandas(deal, "owner int, docs binary, which binary, seeds binary, contents binary")
-    verdicts = dealt.groupBy("owner").applyInPandas(judge, "doc_id long, again binary, unsure binary")
-    return verdicts.groupBy("doc_id").agg(F.collect_list("again").alias("again"), F.collect_list("unsure").alias("unsure"))
+    answers = dealt.groupBy("owner").applyInPandas(judge, "group int, docs binary, contents binary, again binary")
+    return answers.groupBy("group").applyInPandas(gather, "doc_id long, again binary, unsure binary")
 
 
-def packed(values) -> np.ndarray:
-    """The contents in a list of packed arrays, or none for null."""
-    return np.frombuffer(b"".join(values), "u8") if values is not None else np.zeros(0, "u8")
+def packed(values: bytes | None) -> np.ndarray:
+    """The contents in a packed array, or none for null."""
+    return np.frombuffer(values if values is not None else b"", "u8")
 
 
 def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, merges: Callable[[int, int], bool] | None = None) -> DataFrame:
@@ -179,7 +188,7 @@ def with_repeats(documents: DataFrame, tokens: Tokens, window: int, seed: int, m
     size = corpus.agg(F.sum(F.length("text"))).first()[0] or 0
     owners = max(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // OWNER_BYTES)
     verdicts = stored(owners_verdicts(corpus.where("doc_id is not null"), sampled, merges, owners), "repeats-stretches")
-    unsure = verdicts.where(F.exists("unsure", lambda x: F.length(x) > 0)).select("doc_id", "unsure")
+    unsure = verdicts.where(F.length("unsure") > 0).select("doc_id", "unsure")
     windows = stored(owners_verdicts(corpus.join(unsure, "doc_id"), single, merges, owners), "repeats-windows")
     return corpus.join(verdicts.select("doc_id", "again"), "doc_id", "left").join(windows.select("doc_id", F.col("again").alias("windows")), "doc_id", "left")
 
