@@ -106,3 +106,9 @@ def test_log_time_takes_the_year_nearest_to_its_file(spark):
     rows = spark.createDataFrame([c[:2] for c in cases], "raw string, near string")
     got = rows.select(nearest_log_time("raw", F.col("near").cast("timestamp")).cast("string").alias("ts")).collect()
     assert [r.ts for r in got] == [c[2] for c in cases]
+
+
+def test_log_time_of_any_year_is_parsed_once(spark):
+    rows = spark.createDataFrame([("12/31-23:59:59", "2023-01-01 00:10:00")], "raw string, near string").repartition(1)
+    plan = rows.select(nearest_log_time("raw", F.col("near").cast("timestamp")).alias("ts"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
