@@ -165,3 +165,10 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=dict)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context))
+
+
+def test_many_files_share_the_micro_batches_of_the_late_drop_count(spark, tmp_path):
+    land_times(spark, str(tmp_path / "landing"), [["10:00:05", "10:01:00"], ["10:03:00"], ["10:00:07"], ["10:05:00"], ["10:00:09"], ["10:06:00"]])
+    got = [r for r in streams.stream_late_drop(spark, str(tmp_path / "landing"), arrivals=3).collect() if r.input_alerts]
+    assert len(got) == 3 and sum(r.input_alerts for r in got) == 7
+    assert sum(r.dropped_alerts for r in got) == 1  # the batches before the last one had closed its window
