@@ -75,6 +75,23 @@ def stretches(tokens: np.ndarray, window: int, seed: int) -> tuple[Fingerprints,
 OWNER_BYTES = 32_000_000
 
 
+# Sequences that join an owner's index at a time, at least; a corpus of many small pieces would merge blocks all the more often.
+BATCH_SEQUENCES = 1 << 18
+
+
+def batch_ends(lengths: list[int], size: int = BATCH_SEQUENCES) -> np.ndarray:
+    """Where batches of about ``size`` sequences end, when pieces of these lengths are joined whole."""
+    ends = np.cumsum(lengths)
+    return ends[np.append(np.diff(ends // size) > 0, True)]
+
+
+def firsts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the values, and where in it each distinct value begins."""
+    order = np.argsort(values)
+    ordered = values[order]
+    return order, np.flatnonzero(np.append(len(values) > 0, ordered[1:] != ordered[:-1])[: len(values)])
+
+
 class BlockIndex:
     """Earliest document of each content, in sorted blocks; ``merges`` says when the last two become one."""
 
@@ -83,10 +100,8 @@ class BlockIndex:
 
     def insert(self, contents: np.ndarray, docs: np.ndarray) -> None:
         while True:
-            order = np.lexsort((docs, contents))
-            contents, docs = contents[order], docs[order]
-            first = np.concatenate([[True], contents[1:] != contents[:-1]])
-            contents, docs = contents[first], docs[first]
+            order, first = firsts(contents)
+            contents, docs = contents[order[first]], np.minimum.reduceat(docs[order], first) if len(order) else docs
             if not self.blocks or not self.merges(len(self.blocks[-1][0]), len(contents)):
                 break
             older = self.blocks.pop()
@@ -95,11 +110,14 @@ class BlockIndex:
 
     def earliest(self, contents: np.ndarray) -> np.ndarray:
         """The least document holding each content, looked up in every block."""
-        least = np.full(len(contents), np.iinfo("int64").max)
+        order = np.argsort(contents)  # a search in sorted order stays in the processor's caches
+        contents, least = contents[order], np.full(len(contents), np.iinfo("int64").max)
         for known, docs in self.blocks:
             at = np.minimum(np.searchsorted(known, contents), len(known) - 1)
             least = np.where(known[at] == contents, np.minimum(least, docs[at]), least)
-        return least
+        found = np.empty_like(least)
+        found[order] = least
+        return found
 
 
 def owners_verdicts(
@@ -133,13 +151,14 @@ def owners_verdicts(
         index = BlockIndex(merges or (lambda known, new: False))
         docs = np.concatenate([np.frombuffer(d, "i8")[np.frombuffer(w, "u4")] for d, w in zip(rows["docs"], rows["which"], strict=True)])
         seeds, contents = np.frombuffer(b"".join(rows["seeds"]), "u4"), np.frombuffer(b"".join(rows["contents"]), "u8")
-        ends = np.cumsum([len(c) // 8 for c in rows["contents"]]) if merges else np.array([len(contents)])
+        ends = batch_ends([len(c) // 8 for c in rows["contents"]]) if merges else np.array([len(contents)])
         del rows
         for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
             index.insert(contents[start:end], docs[start:end])
         again = docs > index.earliest(contents)
         kinds = np.flatnonzero(~again)
-        kinds = kinds[np.unique(contents[kinds], return_index=True)[1]]
+        order, first = firsts(contents[kinds])
+        kinds = kinds[order[first]]
         shared, n = np.unique(seeds[kinds], return_counts=True)
         unsure = ~again & np.isin(seeds, shared[n > 1])
         told = np.flatnonzero(again | unsure)

@@ -11,6 +11,7 @@ import pytest
 
 from floodwatch.llm import boilerplate, embeddings, exact_dedup, minhash, substring_dedup, suffix_dedup
 from floodwatch.llm.components import components
+from floodwatch.llm.stretches import batch_ends
 from tests.llm.rows import by_id, documents, edited, texts, words
 
 
@@ -161,3 +162,9 @@ def test_empty_tables(spark):
     operators = [exact_dedup.exact_duplicates, minhash.near_duplicates, substring_dedup.without_repeated_words, suffix_dedup.without_repeated_bytes, boilerplate.without_boilerplate]
     assert [operator(none).count() for operator in operators] == [0] * 5
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_small_pieces_join_the_index_in_batches():
+    assert batch_ends([3] * 1000, size=1000).tolist() == [999, 1998, 2997, 3000]
+    assert batch_ends([5, 2000, 1], size=1000).tolist() == [5, 2006]
+    assert batch_ends([7], size=1000).tolist() == [7]
