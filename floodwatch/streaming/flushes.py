@@ -1,9 +1,9 @@
 """Delivering rows to a file table in small flushes, each retried, all committed once.
 
 A flush is due when enough rows wait, or when the last one is long enough ago. Every
-task writes the flushes of its own rows as separate files outside the table. When
-all tasks of a micro-batch are done, their files are moved into the table together, so
-readers never see a failed attempt, and a repeated batch adds nothing.
+task writes the flushes of its own rows as separate files in a folder outside the table.
+When all tasks of a micro-batch are done, these folders are moved into the table together,
+so readers never see a failed attempt, and a repeated batch adds nothing.
 """
 
 from __future__ import annotations
@@ -41,13 +41,13 @@ def flushes(batches: Iterator[pa.RecordBatch], rows: int = FLUSH_ROWS, seconds:
         yield pa.Table.from_batches(waiting)
 
 
-def written_flush(files: FileSystem, folder: str, table: pa.Table, flush: int, retries: int, disturb: Disturbance | None) -> None:
-    """Writes one flush as a file of ``folder``, trying again after a failure."""
+def written_flush(files: FileSystem, drafts: str, folder: str, table: pa.Table, flush: int, retries: int, disturb: Disturbance | None) -> None:
+    """Writes one flush as a file of ``folder``, trying again after a failure; what a failure leaves stays in ``drafts``."""
     half = (len(table) + 1) // 2
     for attempt in range(1, retries + 2):
         tagged = table.append_column("flush", pa.array([flush] * len(table), pa.int64()))
         tagged = tagged.append_column("attempts", pa.array([attempt] * len(table), pa.int32()))
-        draft = f"{folder}/_unfinished-{uuid.uuid4().hex}"
+        draft = f"{drafts}/{uuid.uuid4().hex}"
         try:
             with files.open_output_stream(draft) as out, pq.ParquetWriter(out, tagged.schema) as writer:
                 writer.write_table(tagged.slice(0, half))
@@ -79,22 +79,22 @@ def deliver_in_flushes(
         part = TaskContext.get().partitionId()
         local = attempt.startswith("file:")
         files, root = (LocalFileSystem(), "/" + attempt[5:].lstrip("/")) if local else FileSystem.from_uri(attempt)
-        folder, first = f"{root}/{uuid.uuid4().hex}", (batch_id << 40) + (part << 20) + 1
+        folder, drafts, first = f"{root}/{uuid.uuid4().hex}", f"{root}/drafts-{uuid.uuid4().hex}", (batch_id << 40) + (part << 20) + 1
         n = 0
         for n, table_part in enumerate(flushes(batches, rows, seconds), 1):
             if n == 1:
                 files.create_dir(folder)
-            written_flush(files, folder, table_part, first + n - 1, retries, disturb)
+                files.create_dir(drafts)
+            written_flush(files, drafts, folder, table_part, first + n - 1, retries, disturb)
         if n:
             yield pa.RecordBatch.from_pydict({"folder": [folder.rsplit("/", 1)[1]]})
 
     done = [row.folder for row in batch.mapInArrow(write, "folder string").collect()]  # one row per task
     path = lambda name: file_system(batch.sparkSession, f"{attempt}/{name}")[1]
     hadoop.mkdirs(path("done"))
-    for folder in done:
-        for file in hadoop.listStatus(path(folder)):
-            if file.getPath().getName().startswith("part-") and not hadoop.rename(file.getPath(), path(f"done/{file.getPath().getName()}")):
-                raise OSError(f"could not move {file.getPath()}")
+    for folder in done:  # whole folders: there may be very many flushes
+        if not hadoop.rename(path(folder), path(f"done/{folder}")):
+            raise OSError(f"could not move the flushes in {folder}")
     if not hadoop.rename(path("done"), target):
         raise OSError(f"could not move the flushes of batch {batch_id} into {table}")
     return True

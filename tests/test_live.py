@@ -63,3 +63,9 @@ def test_a_repeated_batch_is_delivered_once_and_leaves_no_failed_attempt(spark,
     with pytest.raises(Exception, match="made-up outage"):
         deliver_in_flushes(spark.range(5), table, 2, retries=1, disturb=outage)
     assert spark.read.parquet(table).count() == 26
+
+
+def test_flushes_enter_the_table_by_the_folder(spark, tmp_path):
+    assert deliver_in_flushes(spark.range(40, numPartitions=2), str(tmp_path / "table"), 0, rows=5)
+    assert len([f for f in (tmp_path / "table" / "batch_id=0").iterdir() if not f.name.startswith(".")]) == 2  # of 8 flushes
+    assert spark.read.parquet(str(tmp_path / "table")).where("batch_id = 0").count() == 40
