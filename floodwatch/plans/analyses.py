@@ -128,10 +128,14 @@ def multi_window_report(
 
     Alerts are counted once, in windows of the lengths' greatest common divisor,
     and those counts are added up. State is keyed by length, so the lengths never
-    share a previous count.
+    share a previous count. The fine counts are dealt by key over all shuffle
+    partitions, where everything after that happens in place: a task then holds
+    few keys, and only the fine counts move.
     """
     lengths = F.array(*[F.lit(int(w)) for w in window_lengths])
-    fine = window_counts(read_alerts(spark, folder), gcd(*map(int, window_lengths))).withColumn("w_seconds", F.explode(lengths))
+    fine = window_counts(read_alerts(spark, folder), gcd(*map(int, window_lengths)))
+    dealt = fine.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "dimension", "key")
+    fine = dealt.withColumn("w_seconds", F.explode(lengths))
     start = window_start_micros("window_start", F.col("w_seconds")).alias("start")
     counts = fine.groupBy("w_seconds", "dimension", "key", start).agg(F.sum("count").alias("count"))
     ends = F.timestamp_micros(F.col("start") + F.col("w_seconds") * 1_000_000)

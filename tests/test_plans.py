@@ -25,6 +25,12 @@ def test_combined_report_scans_alerts_once(spark):
     assert "partial_count" in plan
 
 
+def test_window_lengths_share_one_shuffle_by_key(spark):
+    plan = plan_text(analyses.multi_window_report(spark, data_dir("sf0.001")))
+    # One exchange for the fine counts and one by key, in which all lengths are counted and compared.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
 def windows_of_log_lines(spark, folder):
     """What the batch monitor computes before it writes."""
     parsed = parse_lines(distinct_lines(ingestion.read_lines(spark, folder)), 2022)
