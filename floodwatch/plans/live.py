@@ -74,10 +74,14 @@ def start_log_monitor(
 
 
 def catch_up_and_stop(queries: list[StreamingQuery]) -> None:
-    """Lets the queries finish what has arrived, then stops them."""
+    """Lets the queries finish what has arrived and stops each as soon as it has.
+
+    A query left running would list the whole folder again and again while others work.
+    """
     try:
         for query in queries:
             query.processAllAvailable()
+            query.stop()
     finally:
         for query in queries:
             query.stop()

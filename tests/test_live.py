@@ -20,6 +20,23 @@ def alerts(second: int, n: int) -> list[str]:
     return [f"09/12-10:00:{second:02} ,probe,TCP,111.112.113.4,1,10.0.0.2,80"] * n
 
 
+def test_a_query_that_has_caught_up_stops_before_the_next_is_awaited():
+    steps = []
+
+    class Query:
+        def __init__(self, name: str) -> None:
+            self.name = name
+
+        def processAllAvailable(self) -> None:
+            steps.append(f"{self.name} caught up")
+
+        def stop(self) -> None:
+            steps.append(f"{self.name} stopped")
+
+    live.catch_up_and_stop([Query("first"), Query("second")])
+    assert steps[:3] == ["first caught up", "first stopped", "second caught up"]
+
+
 def test_files_are_read_while_it_runs_and_while_it_is_stopped(spark, tmp_path):
     logs, out, table = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "reports")
     logs.mkdir()
