@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Row
@@ -101,19 +102,21 @@ class BucketedPreviousCountProcessor(StatefulProcessor):
                 self.last.updateValue((k,), (int(c),))
 
     def handleInputRows(self, key, rows, timerValues):
-        windows = pd.concat(list(rows), ignore_index=True).sort_values(["key", "window_start"], kind="stable")
-        counts = windows["count"].astype("int64")
-        prev = counts.groupby(windows["key"].to_numpy()).shift(1)
-        first = prev.isna().to_numpy()
-        first_keys = windows["key"].to_numpy()[first]
-        seeds = []
-        for k in first_keys:
-            stored = self.last.getValue((k,))
-            seeds.append(int(stored[0]) if stored is not None else 0)
-        prev = prev.to_numpy(dtype="float64", na_value=0.0)
-        prev[first] = seeds
-        last_rows = ~windows["key"].duplicated(keep="last").to_numpy()
-        for k, c in zip(windows["key"].to_numpy()[last_rows], counts.to_numpy()[last_rows]):
+        windows = pd.concat(list(rows), ignore_index=True)
+        # Sorted as numbers, which is several times faster than sorting texts.
+        codes, keys = pd.factorize(windows["key"], use_na_sentinel=False)
+        order = np.lexsort((windows["window_start"].to_numpy(), codes))
+        codes, counts = codes[order], windows["count"].to_numpy(dtype="int64")[order]
+        first = np.append(True, codes[1:] != codes[:-1])
+        prev = np.append(0, counts[:-1])
+        # In a new bucket no key has a count yet, so none is looked up.
+        prev[first] = [self.last_count(k) for k in keys] if self.last.exists() else 0
+        for k, c in zip(keys, counts[np.append(first[1:], True)]):
             self.last.updateValue((k,), (int(c),))
-        out = windows.assign(count=counts.to_numpy(), prev_count=prev.astype("int64"))
-        yield out[[f.name for f in COUNTS_WITH_PREVIOUS.fields]]
+        out = np.empty_like(prev)
+        out[order] = prev
+        yield windows.assign(prev_count=out)[[f.name for f in COUNTS_WITH_PREVIOUS.fields]]
+
+    def last_count(self, key: str) -> int:
+        stored = self.last.getValue((key,))
+        return int(stored[0]) if stored is not None else 0

@@ -7,12 +7,14 @@ import tempfile
 import time
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from floodwatch.plans import analyses, streams
 from floodwatch.sources.tables import read_alerts
 from floodwatch.streaming.monitor import end_of_input_marker, stream_classify
+from floodwatch.streaming.state import BucketedPreviousCountProcessor
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
 
@@ -31,6 +33,34 @@ def test_bounded_replay_equals_batch(spark):
     assert_same_rows(got, want)
 
 
+def test_previous_counts_of_a_new_bucket_need_no_look_up():
+    class Counts(dict):
+        looked_up = 0
+
+        def exists(self) -> bool:
+            return bool(self)
+
+        def getValue(self, key):
+            self.looked_up += 1
+            return self.get(key)
+
+        def updateValue(self, key, value) -> None:
+            self[key] = value
+
+    processor = BucketedPreviousCountProcessor()
+    processor.last = counts = Counts()
+
+    def previous(*windows) -> list[int]:
+        start = [datetime(2022, 9, 12, 10, 0, second) for _, second, _ in windows]
+        frame = pd.DataFrame({"dimension": "src", "key": [w[0] for w in windows], "window_start": start, "window_end": start, "count": [w[2] for w in windows]})
+        return [n for out in processor.handleInputRows(None, iter([frame]), None) for n in out["prev_count"]]
+
+    assert previous(("b", 20, 3), ("a", 10, 7), ("b", 10, 2)) == [2, 0, 0]
+    assert counts.looked_up == 0
+    assert previous(("c", 30, 1), ("b", 30, 5)) == [0, 3]
+    assert counts == {("a",): (7,), ("b",): (5,), ("c",): (1,)}
+
+
 def test_previous_count_stream_equals_batch_for_closed_windows(spark):
     folder = data_dir("sf0.001")
     _, got = spark_rows(streams.stream_previous_count(spark, folder).select(*LONG))
