@@ -277,7 +277,7 @@ def incident_targets(spark: SparkSession, folder: str, settings: AlarmSettings =
     Alerts are counted per source, window and target before they meet the incidents.
     """
     alerts, span = read_alerts(spark, folder), int(settings.window_seconds) * 1_000_000
-    incidents = alarm_episodes(classify(alerts, settings).where(F.col("dimension") == "src"))
+    incidents = alarm_episodes(classify(alerts, settings, [SOURCE]))
     starts = F.sequence(F.unix_micros("episode_start"), F.unix_micros("episode_end") - span, F.lit(span))
     windows = incidents.select(F.col("key").alias("src"), "episode_start", "episode_end", F.col("alerts").alias("total"), F.explode(starts).alias("start"))
     target = ["dst", "proto", "dst_port"]
