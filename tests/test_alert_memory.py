@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from floodwatch.plans import analyses
+from floodwatch.plans.streams import alert_stream, run_into_files
 from floodwatch.settings import AlarmSettings
 from floodwatch.sources.tables import SPLIT, read_alerts
 
@@ -39,6 +41,12 @@ def test_a_task_reads_a_bounded_part_of_the_alerts(split_unset, tmp_path):
     assert read_alerts(split_unset, folder).rdd.getNumPartitions() >= 5
 
 
+def test_a_task_of_a_stream_reads_a_bounded_part_too(split_unset, tmp_path):
+    folder = stored(split_unset, tmp_path / "tables", [(s, "x") for s in range(200)])
+    tasks = alert_stream(split_unset, folder).select(F.spark_partition_id().alias("task"))
+    assert run_into_files(tasks, f"{tmp_path}/out", "tasks_of_alerts").distinct().count() >= 5
+
+
 def test_a_split_size_of_the_session_is_kept(split_unset, tmp_path):
     folder = stored(split_unset, tmp_path, [(0, "x")])
     split_unset.conf.set(SPLIT, "64m")
