@@ -14,8 +14,9 @@ from floodwatch.plans.ingestion import log_lines
 from floodwatch.plans.streams import FLUSH_INTERVAL, alert_stream, print_report_lines, read_batches, run_batches, write_batch_idempotently
 from floodwatch.settings import DEFAULT_SETTINGS, DEFAULT_YEAR, AlarmSettings
 from floodwatch.sinks import MAX_RETRIES, append_batch_once, with_retries
+from floodwatch.sources.tables import read_alerts
 from floodwatch.streaming.flushes import Disturbance, deliver_in_flushes
-from floodwatch.streaming.monitor import stream_classify, use_rocksdb_state
+from floodwatch.streaming.monitor import state_partitions_for, stream_classify, use_rocksdb_state
 from floodwatch.streaming.state import COUNTS_WITH_PREVIOUS
 from floodwatch.workspace import run_folder
 
@@ -109,6 +110,7 @@ def flushed_reports(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         deliver_in_flushes(batch, f"{out}/reports", batch_id, disturb=disturb)
 
-    run_batches(reports, deliver, f"{out}/checkpoint", "flushed_reports")
+    with state_partitions_for(spark, read_alerts(spark, folder).count()):
+        run_batches(reports, deliver, f"{out}/checkpoint", "flushed_reports")
     schema = StructType([*reports.select(*REPORT_COLUMNS).schema, *(StructField(c, t) for c, t in FLUSHED.items())])
     return read_batches(spark, f"{out}/reports", schema)

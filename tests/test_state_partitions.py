@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from floodwatch.plans import streams
+from floodwatch.plans import live, streams
 from floodwatch.streaming import monitor
 from floodwatch.streaming.monitor import PARTITIONS, state_partitions_for
 
@@ -31,13 +31,16 @@ JOBS = {
     "stream_tumbling_counts": streams.stream_tumbling_counts,
     "stream_previous_count": streams.stream_previous_count,
     "stream_resume_monitor": streams.stream_resume_monitor,
+    "stream_alarm_messages": streams.stream_alarm_messages,
+    "flushed_reports": live.flushed_reports,
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_state_partitions_grow_with_the_archive(spark, archive, tmp_path, monkeypatch, name):
     monkeypatch.setattr(monitor, "PARTITION_ALERTS", 5)
-    monkeypatch.setattr(streams, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    for module in (streams, live):
+        monkeypatch.setattr(module, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
     JOBS[name](spark, archive).count()
     (state,) = tmp_path.glob("**/state/0")
     assert len([p for p in state.iterdir() if p.name.isdigit()]) == 12
